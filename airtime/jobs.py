@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.plans import aliases, catalog, changes, history, normalize, raw, reconcile
+from airtime.plans import aliases, catalog, changes, history, normalize, pages, raw, reconcile, responses
 from airtime.sources.tables import TableSet
 
 
@@ -230,3 +230,50 @@ def approx_distinct_listings_per_day(spark: SparkSession, root: str) -> DataFram
 
 def normalisation_yield(spark: SparkSession, root: str) -> DataFrame:
     return raw.normalisation_yield(_t(spark, root))
+
+
+# Stored lookup responses.
+def response_events(spark: SparkSession, root: str) -> DataFrame:
+    return responses.response_events(_t(spark, root).responses)
+
+
+def lookup_errors(spark: SparkSession, root: str) -> DataFrame:
+    return responses.lookup_errors(_t(spark, root).responses)
+
+
+def postponement_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return responses.postponement_disagreements(t.responses, t.event_catalog)
+
+
+def reconcile_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.reconcile_from_stored_responses(_t(spark, root))
+
+
+# Guide pages.
+def guide_items(spark: SparkSession, root: str) -> DataFrame:
+    return pages.guide_items_of_all_pages(_t(spark, root))
+
+
+def page_extraction_stats(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_extraction_stats(_t(spark, root).guide_pages)
+
+
+def pending_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.pending_pages(_t(spark, root))
+
+
+def unconfigured_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.unconfigured_pages(_t(spark, root))
+
+
+def repeated_page_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return pages.repeated_page_fetches(_t(spark, root).guide_pages)
+
+
+def late_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.late_pages(_t(spark, root).guide_pages)
+
+
+def extract_listings(spark: SparkSession, root: str) -> DataFrame:
+    return pages.extract_listings(_t(spark, root))
