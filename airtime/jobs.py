@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.plans import aliases, catalog, changes, history, normalize, pages, raw, reconcile, responses
+from airtime.plans import aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store
 from airtime.sources.tables import TableSet
 
 
@@ -277,3 +277,24 @@ def late_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_listings(_t(spark, root))
+
+
+# The older single-sport change check.
+def legacy_changes(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.legacy_changes(_t(spark, root))
+
+
+def legacy_summary(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.legacy_summary(_t(spark, root))
+
+
+def merged_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
+    return store.merged_snapshot_store(_t(spark, root))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_refresh(_t(spark, root))
+
+
+def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.reconcile_run_dates(_t(spark, root), reconcile.STREAM_FIRST_RUN, reconcile.STREAM_LAST_RUN)

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from airtime.functions import messages
 from airtime.functions.text import lookup_key
 from airtime.plans import sqlparts
-from airtime.plans.changes import DEFAULT_RUN_DATE, detect_changes
+from airtime.plans.changes import DEFAULT_RUN_DATE, backfill_changes, detect_changes
 from airtime.sources.schemas import CHANGE_COLUMNS, OUTCOME_COLUMNS
 from airtime.sources.tables import TableSet
 
 MATCH_KEY = ["comp", "date", "ht", "at"]
+STREAM_FIRST_RUN = dt.date(2026, 2, 11)
+STREAM_LAST_RUN = dt.date(2026, 2, 28)
 RUN_ORDER = ["domain", "date", "comp", "ht", "at", "snapshot_date", "seq"]
 DEFAULT_LOGGED_AT = dt.datetime(2026, 2, 28, 6, 0, 0)
 
@@ -68,6 +70,20 @@ def reconcile_broadcasts(tables: TableSet, run_date: dt.date = DEFAULT_RUN_DATE)
     return reconcile(detect_changes(tables.snapshots, run_date), tables.event_catalog, tables.broadcasts)
 
 
+def reconcile_run_dates(tables: TableSet, first: dt.date, last: dt.date) -> DataFrame:
+    """Reconcile every run date from ``first`` to ``last`` as if run one after another.
+
+    Each run sees the broadcasts attached by earlier runs.  A pair is added at
+    its first candidate row over (run_date, run order) unless already
+    attached, and is present at every later row, so all runs are one job: the
+    change sets of all run dates, one catalog join, one broadcasts join and one
+    window per (event, channel) pair.
+    """
+    changes = backfill_changes(tables.snapshots, first_run=first, last_run=last)
+    matched = match_events(changes, tables.event_catalog)
+    return classify(matched, tables.broadcasts, ["run_date", *RUN_ORDER]).select(*OUTCOME_COLUMNS)
+
+
 def run_summary(outcomes: DataFrame) -> DataFrame:
     """Counts of each outcome per domain."""
     counts = [F.count_if(F.col("outcome") == o).alias(o) for o in ("added", "present", "postponed", "not_found")]
@@ -162,3 +178,39 @@ SELECT domain, date, channel, comp, ht, "at",
        comp || '_' || strftime(date, '%Y-%m-%d') || '_' || ht || '_vs_' || "at" AS lookup_key
 FROM changes
 """
+
+STREAM_OUTCOMES_SQL = """
+WITH bounds AS (SELECT max(snapshot_date) AS last_day FROM snapshots),
+spread AS (
+    SELECT s.*, CAST(s.snapshot_date + INTERVAL (k) DAY AS DATE) AS run_date
+    FROM snapshots s, range(3) t(k), bounds
+    WHERE s.snapshot_date + INTERVAL (k) DAY <= bounds.last_day
+),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY run_date, domain, date, channel, comp, ht, "at") AS n
+    FROM spread WHERE date >= run_date AND run_date BETWEEN DATE '2026-02-11' AND DATE '2026-02-28'
+),
+changes AS (
+    SELECT domain, snapshot_date, seq, date, time, sport, channel, comp, ht, "at", run_date,
+           CASE WHEN snapshot_date = run_date THEN 'new' ELSE 'vanished' END AS change
+    FROM counted WHERE n = 1
+),
+matched AS (
+    SELECT c.*, e.id_event, e.postponed
+    FROM changes c LEFT JOIN event_catalog e
+      ON c.comp = e.comp AND c.date = e.date AND c.ht = e.ht AND c."at" = e."at"
+),
+ranked AS (
+    SELECT m.*,
+           row_number() OVER (PARTITION BY id_event, channel
+                              ORDER BY run_date, domain, date, comp, ht, "at", snapshot_date, seq) AS pair_rank,
+           EXISTS (SELECT 1 FROM broadcasts b WHERE b.id_event = m.id_event AND b.channel = m.channel) AS attached
+    FROM matched m
+)
+SELECT domain, snapshot_date, seq, date, time, sport, channel, comp, ht, "at", run_date, change, id_event,
+       CASE WHEN id_event IS NULL THEN 'not_found'
+            WHEN postponed IS NOT DISTINCT FROM 'yes' THEN 'postponed'
+            WHEN attached OR pair_rank > 1 THEN 'present'
+            ELSE 'added' END AS outcome
+FROM ranked
+"""
