@@ -55,19 +55,23 @@ def detect_changes(snapshots: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE, d
 
 
 def backfill_changes(snapshots: DataFrame, days: int = HISTORY_DAYS, first_run: dt.date | None = None,
-                     last_run: dt.date | None = None) -> DataFrame:
+                     last_run: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Change sets for every run date from the first to the last stored snapshot day, in one job.
 
     Each row is replicated to the (at most ``days``) run dates whose window
     holds it, and run_date joins the key.  ``first_run``/``last_run`` narrow
     the run dates; the snapshot scan is then pruned to the days they need.
+    ``last_day`` caps run dates instead of the latest stored snapshot day.
     """
     rows = snapshots.select(*SNAPSHOT_COLUMNS)
     if first_run is not None:
         rows = rows.where(F.col("snapshot_date") >= F.lit(first_run - dt.timedelta(days=days - 1)))
     if last_run is not None:
         rows = rows.where(F.col("snapshot_date") <= F.lit(last_run))
-    last_day = snapshots.select(F.max("snapshot_date")).scalar()
+    if last_day is None:
+        last_day = snapshots.select(F.max("snapshot_date")).scalar()
+    else:
+        last_day = F.lit(last_day)
     offsets = F.sequence(F.lit(0), F.lit(days - 1))
     spread = rows.withColumn("run_date", F.explode(F.transform(offsets, lambda k: F.date_add("snapshot_date", k))))
     spread = spread.where((F.col("run_date") <= last_day) & (F.col("date") >= F.col("run_date")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state between runs write below it, so the
     setting must name storage every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running stateful jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at shared storage before running stateful jobs")
+        # A single-machine session has no shared storage to name; a scratch folder serves.
+        root = tempfile.mkdtemp(prefix="airtime-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
