@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.session import broadcast_if_small
+from airtime.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def distinct_aliases(aliases: DataFrame, scoped: bool) -> DataFrame:
@@ -38,6 +38,12 @@ def resolve_alias(
     if scope is not None:
         side = side.withColumnRenamed("domain", "__alias_domain")
         cond = cond & (F.col(scope) == F.col("__alias_domain"))
+    if bound_rows > DEFAULT_BROADCAST_ROWS:
+        # Too large to broadcast: first cut the alias table down to the names that
+        # occur.  Those are few, so adaptive execution can broadcast the result and
+        # a name carried by a large share of the rows never gathers in one task.
+        names = df.select(F.col(source).alias("__alias_source"), *([F.col(scope).alias("__alias_domain")] if scope else []))
+        side = side.join(names.distinct(), [c for c in ("__alias_source", "__alias_domain") if c in side.columns], "left_semi")
     joined = df.join(broadcast_if_small(side, bound_rows), cond, how)
     out = [F.col("__alias_target").alias(column) if c == column else F.col(c) for c in df.columns]
     if column not in df.columns:
