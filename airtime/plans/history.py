@@ -32,9 +32,8 @@ def snapshot_day_counts(snapshots: DataFrame) -> DataFrame:
 
 def missing_snapshot_days(snapshots: DataFrame, comp_aliases: DataFrame) -> DataFrame:
     """Every (domain, day) in the stored period with no snapshot row, for every configured domain."""
-    first = snapshots.select(F.min("snapshot_date")).scalar()
-    last = snapshots.select(F.max("snapshot_date")).scalar()
-    grid = domain_list(comp_aliases).select("domain", F.explode(F.sequence(first, last)).alias("snapshot_date"))
+    period = snapshots.select(F.sequence(F.min("snapshot_date"), F.max("snapshot_date"))).scalar()
+    grid = domain_list(comp_aliases).select("domain", F.explode(period).alias("snapshot_date"))
     stored = snapshots.select("domain", "snapshot_date").distinct()
     return grid.join(stored, ["domain", "snapshot_date"], "left_anti")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.dates import listing_date
 from airtime.functions.text import concat_key, split_teams
+from airtime.operators.dedupe import keep_singletons
 from airtime.operators.joins import resolve_alias
 from airtime.plans import sqlparts
 from airtime.plans.normalize import DEFAULT_YEAR
@@ -57,8 +58,7 @@ def legacy_rows(tables: TableSet, domain: str = LEGACY_DOMAIN, run_date: dt.date
         & F.col("snapshot_date").between(F.lit(first), F.lit(run_date - dt.timedelta(days=1))))
     rows = today.unionByName(stored.select(*today.columns))
     rows = rows.withColumn("__key", concat_key("channel", "ht", "at"))
-    counts = rows.groupBy("__key").agg(F.count(F.lit(1)).alias("__n"))
-    singles = rows.join(counts.where(F.col("__n") == 1), "__key", "left_semi").drop("__key")
+    singles = keep_singletons(rows, ["__key"]).drop("__key")
     recent = [F.lit(run_date - dt.timedelta(days=k)) for k in (1, 2)]
     return singles.where(~F.col("date").isin(*recent))
 
@@ -74,8 +74,8 @@ def legacy_summary(tables: TableSet, domain: str = LEGACY_DOMAIN, run_date: dt.d
     submitted = F.col("outcome").isin("added", "present")
     return outcomes.agg(
         F.count_if(submitted).alias("o_count"),
-        F.sum(F.when(submitted, 1).when(F.col("outcome").isin("postponed", "not_found"), -1).otherwise(0))
-        .cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(submitted, 1).when(F.col("outcome").isin("postponed", "not_found"), -1)
+                         .otherwise(0)), F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -3,8 +3,8 @@
 Every feed has the same shape: a file-source stream of input rows, and a
 ``foreachBatch`` step that
 
-1. stores the micro-batch's rows under its batch id (a replayed batch
-   overwrites its own folder, so nothing is counted twice);
+1. stores the micro-batch's rows by day and batch id (a replayed batch
+   overwrites its own folders, so nothing is counted twice);
 2. finds the snapshot days the batch touches (a short list);
 3. recomputes those days from all stored input of those days and overwrites
    exactly their partitions of the result.
@@ -41,12 +41,23 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
 
 
 def _store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Keep a micro-batch's rows by day and batch id; a replayed batch overwrites its own folders."""
     batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+        "partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", BATCH_COLUMN).parquet(path)
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_or_empty(spark, path, schema).select(*[f.name for f in schema.fields])
+def _stored(spark: SparkSession, path: str, schema, days: list[dt.date] | None = None) -> DataFrame:
+    """Stored rows, read only from the partitions of ``days`` when given."""
+    rows = read_or_empty(spark, path, schema)
+    if days is not None:
+        rows = rows.where(F.col("snapshot_date").isin(days))
+    return rows.select(*[f.name for f in schema.fields])
+
+
+def _note_days(spark: SparkSession, path: str, days: list[dt.date], batch_id: int) -> None:
+    """Record the days a batch touched (a few rows), so bounds never need a scan of the stored input."""
+    spark.createDataFrame([(d, batch_id) for d in days], f"snapshot_date date, {BATCH_COLUMN} long").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
 
 
 def _run(stream: DataFrame, on_batch, checkpoint: str) -> None:
@@ -68,8 +79,8 @@ class SnapshotFeed:
         self.state = state.rstrip("/")
         self.with_changes = with_changes
 
-    def raw(self) -> DataFrame:
-        return _stored(self.tables.spark, f"{self.state}/raw", schemas.RAW_LISTINGS)
+    def raw(self, days: list[dt.date] | None = None) -> DataFrame:
+        return _stored(self.tables.spark, f"{self.state}/raw", schemas.RAW_LISTINGS, days)
 
     def snapshots(self) -> DataFrame:
         return _stored(self.tables.spark, f"{self.state}/snapshots", schemas.SNAPSHOTS)
@@ -78,18 +89,20 @@ class SnapshotFeed:
         return _stored(self.tables.spark, f"{self.state}/changes", CHANGES)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, f"{self.state}/raw", batch_id)
         days = days_of(batch, "snapshot_date")
+        _store_batch(batch, f"{self.state}/raw", batch_id)
         if not days:
             return
-        raw = self.raw().where(F.col("snapshot_date").isin(days))
+        _note_days(self.tables.spark, f"{self.state}/days", days, batch_id)
+        raw = self.raw(days)
         write_snapshot_days(normalize_listings(self.tables, raw), f"{self.state}/snapshots", days)
         if self.with_changes:
             self._update_changes(days)
 
     def _update_changes(self, days: list[dt.date]) -> None:
         """Recompute the change sets of the touched days and the two days after each."""
-        bounds = self.raw().agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        seen = read_or_empty(self.tables.spark, f"{self.state}/days", DAYS)
+        bounds = seen.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
         first, last = bounds[0], bounds[1]
         run_dates = sorted({d + dt.timedelta(days=k) for d in days for k in range(HISTORY_DAYS)
                             if first <= d + dt.timedelta(days=k) <= last})
@@ -121,18 +134,18 @@ class ExtractionFeed:
         self.tables = tables
         self.state = state.rstrip("/")
 
-    def pages(self) -> DataFrame:
-        return _stored(self.tables.spark, f"{self.state}/pages", schemas.GUIDE_PAGES)
+    def pages(self, days: list[dt.date] | None = None) -> DataFrame:
+        return _stored(self.tables.spark, f"{self.state}/pages", schemas.GUIDE_PAGES, days)
 
     def listings(self) -> DataFrame:
         return _stored(self.tables.spark, f"{self.state}/raw", schemas.EXTRACTED_LISTINGS)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, f"{self.state}/pages", batch_id)
         days = days_of(batch, "snapshot_date")
+        _store_batch(batch, f"{self.state}/pages", batch_id)
         if not days:
             return
-        pages = self.pages().where(F.col("snapshot_date").isin(days))
+        pages = self.pages(days)
         listings = extract_listings(self.tables, pages=pages)
         done = set(days_of(self.tables.raw_listings.where(F.col("snapshot_date").isin(days)), "snapshot_date"))
         overwrite_days(listings, f"{self.state}/raw", "snapshot_date", [d for d in days if d not in done],
@@ -143,5 +156,8 @@ class ExtractionFeed:
         _run(stream, self.on_batch, f"{self.state}/checkpoint")
 
 
+DAYS = schemas.StructType([schemas.StructField("snapshot_date", schemas.DateType()),
+                           schemas.StructField(BATCH_COLUMN, schemas.LongType())])
+
 CHANGES = schemas.StructType(schemas.SNAPSHOTS.fields + [
     schemas.StructField("run_date", schemas.DateType()), schemas.StructField("change", schemas.StringType())])
