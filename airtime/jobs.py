@@ -31,7 +31,7 @@ def detect_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    return changes.snapshot_history(_t(spark, root).snapshots, changes.dt.date(2026, 2, 20))
+    return changes.snapshot_history(_t(spark, root).snapshots, changes.DEFAULT_HISTORY_DATE)
 
 
 def backfill_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from airtime.plans import sqlparts
 from airtime.sources.schemas import CHANGE_COLUMNS, LISTING_KEY, SNAPSHOT_COLUMNS
 
 DEFAULT_RUN_DATE = dt.date(2026, 2, 28)
+DEFAULT_HISTORY_DATE = dt.date(2026, 2, 20)
 HISTORY_DAYS = 3
 
 

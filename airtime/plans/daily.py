@@ -29,6 +29,7 @@ from airtime.plans.reconcile import DEFAULT_LOGGED_AT, added_messages, added_pai
 from airtime.plans.store import write_snapshot_days
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
+from airtime.session import checkpoint_root
 from airtime.sources.tables import TableSet
 
 DAILY_RUN_DATE = dt.date(2026, 3, 29)
@@ -42,8 +43,10 @@ def _window(run_date: dt.date) -> tuple[dt.date, dt.date]:
 def window_raw(tables: TableSet, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """Raw rows of the run's three days (stored plus freshly extracted), and the extracted rows alone."""
     first, last = _window(run_date)
+    checkpoint_root(tables.spark)
     in_window = F.col("snapshot_date").between(F.lit(first), F.lit(last))
-    extracted = extract_listings(tables, pages=tables.guide_pages.where(in_window))
+    # Parsed once: every later step reads the checkpointed rows.
+    extracted = extract_listings(tables, pages=tables.guide_pages.where(in_window)).checkpoint(eager=True)
     stored = tables.raw_listings.where(in_window).select(*RAW_COLUMNS)
     return stored.unionByName(extracted.select(*RAW_COLUMNS)), extracted
 
