@@ -298,3 +298,13 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_run_dates(_t(spark, root), reconcile.STREAM_FIRST_RUN, reconcile.STREAM_LAST_RUN)
+
+
+# Maintenance reports.
+def alias_usage(spark: SparkSession, root: str) -> DataFrame:
+    return aliases.alias_usage(_t(spark, root))
+
+
+def broadcast_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.broadcast_backlog_age(t.snapshots, t.event_catalog, t.broadcasts)

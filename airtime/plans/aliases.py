@@ -140,3 +140,56 @@ TEAM_ALIAS_COMPONENTS_SQL = _COMPONENTS_SQL.format(
 
 CHANNEL_ALIAS_COMPONENTS_SQL = _COMPONENTS_SQL.format(scope="", rscope="", join="", table="channel_aliases").replace(
     "PARTITION BY  component", "PARTITION BY component")
+
+
+def alias_usage(tables: TableSet) -> DataFrame:
+    """Per distinct alias row, how many raw listings carry its source name where it applies.
+
+    Channel aliases apply to every listing of that slug; competition and team
+    aliases to listings routed to their domain (teams as split from the
+    listing's teams text).  A row with no use has ``listings`` 0: a candidate
+    for removal, or a spelling the guides no longer print.
+    """
+    raw = tables.raw_listings.select("snapshot_date", "seq", "channel", "sport", "comp", "teams").distinct()
+    channel_use = raw.where(F.col("channel").isNotNull()).groupBy(F.col("channel").alias("source")).agg(
+        F.count(F.lit(1)).alias("listings")).select(F.lit("channel").alias("kind"), F.lit(None).cast("string").alias("domain"),
+                                                    "source", "listings")
+    routed = route_to_domains(raw, tables.comp_aliases, bound_rows=tables.alias_rows("comp_aliases"))
+    comp_use = routed.groupBy("domain", F.col("comp").alias("source")).agg(F.count(F.lit(1)).alias("listings"))
+    comp_use = comp_use.select(F.lit("comp").alias("kind"), "domain", "source", "listings")
+    ht, at = split_teams("teams")
+    names = routed.select("snapshot_date", "seq", "domain", F.explode(F.array_distinct(F.array_compact(F.array(ht, at)))).alias("source"))
+    team_use = names.groupBy("domain", "source").agg(F.count(F.lit(1)).alias("listings"))
+    team_use = team_use.select(F.lit("team").alias("kind"), "domain", "source", "listings")
+    use = channel_use.unionByName(comp_use).unionByName(team_use)
+    rows = alias_catalog(tables)
+    cond = (rows["kind"] == use["kind"]) & (rows["source"] == use["source"]) & rows["domain"].eqNullSafe(use["domain"])
+    joined = rows.join(use, cond, "left")
+    return joined.select(rows["kind"], rows["domain"], rows["source"], rows["target"],
+                         F.coalesce(use["listings"], F.lit(0)).alias("listings"))
+
+
+ALIAS_USAGE_SQL = "WITH cat AS (" + ALIAS_CATALOG_SQL + """),
+raw AS (SELECT DISTINCT snapshot_date, seq, channel, sport, comp, teams FROM raw_listings),
+routed AS (SELECT r.*, ca.domain FROM raw r
+           JOIN (SELECT DISTINCT domain, source FROM comp_aliases WHERE domain IS NOT NULL) ca ON r.comp = ca.source
+           WHERE contains(r.sport, CASE WHEN contains(ca.domain, 'Football') THEN 'Football' ELSE ca.domain END)),
+teams AS (SELECT DISTINCT snapshot_date, seq, domain, name FROM (
+            SELECT snapshot_date, seq, domain,
+                   CASE WHEN strpos(replace(teams, ' vs. ', ' - '), ' - ') > 0
+                        THEN substr(replace(teams, ' vs. ', ' - '), 1, strpos(replace(teams, ' vs. ', ' - '), ' - ') - 1)
+                        ELSE replace(teams, ' vs. ', ' - ') END AS name FROM routed
+            UNION ALL
+            SELECT snapshot_date, seq, domain,
+                   CASE WHEN strpos(replace(teams, ' vs. ', ' - '), ' - ') > 0
+                        THEN substr(replace(teams, ' vs. ', ' - '), strpos(replace(teams, ' vs. ', ' - '), ' - ') + 3)
+                        END FROM routed)
+          WHERE name IS NOT NULL),
+use AS (
+    SELECT 'channel' AS kind, CAST(NULL AS VARCHAR) AS domain, channel AS source, count(*) AS listings
+    FROM raw WHERE channel IS NOT NULL GROUP BY channel
+    UNION ALL SELECT 'comp', domain, comp, count(*) FROM routed GROUP BY domain, comp
+    UNION ALL SELECT 'team', domain, name, count(*) FROM teams GROUP BY domain, name)
+SELECT c.kind, c.domain, c.source, c.target, coalesce(u.listings, 0) AS listings
+FROM cat c LEFT JOIN use u ON c.kind = u.kind AND c.source = u.source AND c.domain IS NOT DISTINCT FROM u.domain
+"""

@@ -139,3 +139,27 @@ FROM event_catalog
 WHERE comp IS NOT NULL AND date IS NOT NULL AND ht IS NOT NULL AND "at" IS NOT NULL
 GROUP BY comp, date, ht, "at" HAVING count(DISTINCT id_event) >= 2
 """
+
+
+def broadcast_backlog_age(snapshots: DataFrame, catalog: DataFrame, broadcasts: DataFrame) -> DataFrame:
+    """Missing (event, channel) pairs whose match is still ahead, with how long each has waited.
+
+    ``as_of`` is the latest stored snapshot day; ``waiting_days`` runs from the
+    pair's first listing to it, ``days_to_match`` from it to the match.
+    """
+    as_of = snapshots.select(F.max("snapshot_date")).scalar()
+    missing = missing_broadcasts(snapshots, catalog, broadcasts)
+    dated = missing.join(catalog.select("id_event", "date"), "id_event")
+    dated = dated.where(F.col("date") >= as_of)
+    return dated.select(
+        "id_event", "channel", "first_seen", F.col("date").alias("match_date"), as_of.alias("as_of"),
+        F.date_diff(as_of, "first_seen").alias("waiting_days"), F.date_diff("date", as_of).alias("days_to_match"))
+
+
+BROADCAST_BACKLOG_AGE_SQL = "WITH missing AS (" + MISSING_BROADCASTS_SQL + """),
+b AS (SELECT max(snapshot_date) AS as_of FROM snapshots)
+SELECT m.id_event, m.channel, m.first_seen, e.date AS match_date, b.as_of,
+       CAST(b.as_of - m.first_seen AS INTEGER) AS waiting_days, CAST(e.date - b.as_of AS INTEGER) AS days_to_match
+FROM missing m JOIN event_catalog e ON e.id_event = m.id_event, b
+WHERE e.date >= b.as_of
+"""
