@@ -23,6 +23,7 @@ from airtime.plans import sqlparts
 from airtime.plans.normalize import DEFAULT_YEAR
 from airtime.plans.reconcile import classify, match_events
 from airtime.session import broadcast_if_small
+from airtime.sources.store import overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
 
 LEGACY_DOMAIN = "Rugby Union"
@@ -118,3 +119,12 @@ SELECT count(*) FILTER (WHERE id_event IS NOT NULL AND postponed IS DISTINCT FRO
        - count(*) FILTER (WHERE id_event IS NULL OR postponed IS NOT DISTINCT FROM 'yes') AS count
 FROM matched
 """
+
+
+def run_legacy_changes(tables: TableSet, store: str, domain: str = LEGACY_DOMAIN,
+                       run_date: dt.date = LEGACY_RUN_DATE) -> DataFrame:
+    """Save the legacy change set as its own table (``run_date`` partitions), apart from any snapshot."""
+    rows = legacy_changes(tables, domain, run_date).withColumn("run_date", F.lit(run_date))
+    overwrite_days(rows, f"{store}/legacy_changes", "run_date", [run_date])
+    return read_or_empty(tables.spark, f"{store}/legacy_changes", rows.schema).where(
+        F.col("run_date") == F.lit(run_date)).select(*LEGACY_COLUMNS)

@@ -66,3 +66,13 @@ def test_snapshot_upsert_replaces_raw_days_only(spark, sf_dir, scratch_dir):
     merged = _rows(store.upsert_snapshot_days(tables, path))
     assert merged == _rows(store.merged_snapshot_store(tables))
     assert _rows(store.upsert_snapshot_days(tables, path)) == merged
+
+
+def test_legacy_change_set_is_its_own_table(spark, sf_dir, scratch_dir):
+    from airtime.plans import legacy
+
+    tables = TableSet(spark, sf_dir)
+    saved = _rows(legacy.run_legacy_changes(tables, scratch_dir))
+    assert saved == _rows(legacy.legacy_changes(tables))
+    assert sorted(os.listdir(scratch_dir)) == ["legacy_changes"]
+    assert _rows(legacy.run_legacy_changes(tables, scratch_dir)) == saved
