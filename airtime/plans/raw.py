@@ -105,8 +105,12 @@ def approx_heavy_channels(raw: DataFrame, share: float = HEAVY_SHARE) -> DataFra
 
 
 def approx_distinct_listings_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct listing texts per snapshot day (nulls are values)."""
-    listing = F.to_json(F.struct(*[F.col(c) for c in LISTING_TEXT]))
+    """HyperLogLog estimate of distinct listing texts per snapshot day (nulls are values).
+
+    Each listing is hashed with a null flag per column, so a null and an empty
+    or shifted value never hash alike.
+    """
+    listing = F.xxhash64(*[x for c in LISTING_TEXT for x in (F.col(c), F.col(c).isNull())])
     out = raw.groupBy("snapshot_date").agg(F.approx_count_distinct(listing, rsd).alias("est"))
     return out.select("snapshot_date", F.col("est").cast("double").alias("listings_est"))
 

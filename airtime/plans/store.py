@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airtime.plans import sqlparts
 from airtime.plans.normalize import normalize_listings
+from airtime.plans.raw import raw_quarantine
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -54,3 +55,24 @@ WHERE snapshot_date NOT IN (SELECT snapshot_date FROM raw_listings WHERE snapsho
 UNION ALL
 SELECT * FROM normalized
 """
+
+
+QUARANTINE = schemas.StructType([
+    schemas.StructField("seq", schemas.LongType()), schemas.StructField("reason", schemas.StringType()),
+    schemas.StructField("snapshot_date", schemas.DateType())])
+
+
+def run_normalize_days(tables: TableSet, store: str, raw: DataFrame | None = None) -> DataFrame:
+    """Normalise every day of ``raw``: write its quarantined rows with their reason, then its snapshots.
+
+    Both tables are overwritten day by day (``quarantine`` and ``snapshots``
+    below ``store``), so a rerun leaves them unchanged and a day that no longer
+    has rows is emptied.  Returns the stored snapshots of those days.
+    """
+    raw = tables.raw_listings if raw is None else raw
+    days = days_of(raw, "snapshot_date")
+    quarantined = raw_quarantine(raw).select("seq", "reason", "snapshot_date")
+    overwrite_days(quarantined, f"{store}/quarantine", "snapshot_date", days, [F.col("seq")])
+    write_snapshot_days(normalize_listings(tables, raw), f"{store}/snapshots", days)
+    stored = read_or_empty(tables.spark, f"{store}/snapshots", schemas.SNAPSHOTS)
+    return stored.where(F.col("snapshot_date").isin(days)).select(*schemas.SNAPSHOT_COLUMNS)

@@ -11,6 +11,18 @@ from airtime.session import row_count
 from airtime.sources import schemas
 
 
+# Columns that identify a row well enough to spread a table evenly; hashing only
+# these keeps every other column prunable by the queries that follow.
+SPREAD_KEYS = {
+    "guide_pages": ["page_id"],
+    "raw_listings": ["snapshot_date", "seq"],
+    "snapshots": ["snapshot_date", "seq", "domain"],
+    "event_catalog": ["id_event"],
+    "broadcasts": ["id_event", "channel"],
+    "responses": ["lookup_key", "fetched_at"],
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -44,8 +56,7 @@ class TableSet:
         df = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            # Hash of the whole row: no per-partition sort, unlike round-robin.
-            df = df.repartition(cores, F.xxhash64(*df.columns))
+            df = df.repartition(cores, *[F.col(c) for c in SPREAD_KEYS[name]])
         return df
 
     @cached_property

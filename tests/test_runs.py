@@ -76,3 +76,28 @@ def test_legacy_change_set_is_its_own_table(spark, sf_dir, scratch_dir):
     assert saved == _rows(legacy.legacy_changes(tables))
     assert sorted(os.listdir(scratch_dir)) == ["legacy_changes"]
     assert _rows(legacy.run_legacy_changes(tables, scratch_dir)) == saved
+
+
+def test_normalize_run_writes_quarantine_and_whole_days(spark, sf_dir, scratch_dir):
+    from airtime.plans import raw as raw_plans
+
+    tables = TableSet(spark, sf_dir)
+    snaps = _rows(store.run_normalize_days(tables, scratch_dir))
+    assert snaps == _rows(store.normalize_listings(tables))
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    expected = raw_plans.raw_quarantine(tables.raw_listings)
+    assert _rows(quarantined.select("snapshot_date", "seq", "reason")) == _rows(expected)
+    before = _tables(spark, scratch_dir)
+    store.run_normalize_days(tables, scratch_dir)
+    assert _tables(spark, scratch_dir) == before
+    # Each written file lists its rows by domain, then date, comp and ht with nulls last.
+    import pyarrow.parquet as pq
+
+    def key(row):
+        return tuple((v is None, v) for v in (row["domain"], row["date"], row["comp"], row["ht"]))
+
+    for folder, _, names in os.walk(os.path.join(scratch_dir, "snapshots")):
+        for name in names:
+            if name.endswith(".parquet"):
+                rows = pq.read_table(os.path.join(folder, name)).to_pylist()
+                assert [key(r) for r in rows] == sorted(key(r) for r in rows)
