@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from airtime.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def distinct_aliases(aliases: DataFrame, scoped: bool) -> DataFrame:
-    """Distinct alias rows; a repeated row would only multiply listings."""
+def distinct_aliases(aliases: DataFrame, scoped: bool, small: bool = False) -> DataFrame:
+    """Distinct alias rows; a repeated row would only multiply listings.
+
+    A side known to be small is deduplicated in one task, which saves a
+    shuffle before it is broadcast.
+    """
     cols = ["domain", "source", "target"] if scoped else ["source", "target"]
-    return aliases.select(*cols).distinct()
+    rows = aliases.select(*cols)
+    return (rows.coalesce(1) if small else rows).distinct()
 
 
 def resolve_alias(
@@ -32,13 +37,14 @@ def resolve_alias(
     ``bound_rows`` proves it small, and shuffled otherwise.
     """
     source = source or column
-    side = distinct_aliases(aliases, scoped=scope is not None).withColumnRenamed("source", "__alias_source")
+    small = bound_rows <= DEFAULT_BROADCAST_ROWS
+    side = distinct_aliases(aliases, scoped=scope is not None, small=small).withColumnRenamed("source", "__alias_source")
     side = side.withColumnRenamed("target", "__alias_target")
     cond = F.col(source) == F.col("__alias_source")
     if scope is not None:
         side = side.withColumnRenamed("domain", "__alias_domain")
         cond = cond & (F.col(scope) == F.col("__alias_domain"))
-    if bound_rows > DEFAULT_BROADCAST_ROWS:
+    if not small:
         # Too large to broadcast: first cut the alias table down to the names that
         # occur.  Those are few, so adaptive execution can broadcast the result and
         # a name carried by a large share of the rows never gathers in one task.

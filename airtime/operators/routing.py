@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import sport_matches, sport_pattern
-from airtime.session import broadcast_if_small
+from airtime.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def domain_list(comp_aliases: DataFrame) -> DataFrame:
@@ -31,7 +31,10 @@ def route_to_domains(
     (one row per target); otherwise one row per listing and domain.
     """
     cols = ["domain", "source", "target"] if with_target else ["domain", "source"]
-    side = comp_aliases.select(*cols).where(F.col("domain").isNotNull() & F.col("source").isNotNull()).distinct()
+    side = comp_aliases.select(*cols).where(F.col("domain").isNotNull() & F.col("source").isNotNull())
+    if bound_rows <= DEFAULT_BROADCAST_ROWS:
+        side = side.coalesce(1)
+    side = side.distinct()
     side = side.withColumnRenamed("source", "__comp_source")
     if with_target:
         side = side.withColumnRenamed("target", "comp_target")

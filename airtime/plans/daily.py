@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.plans import sqlparts
 from airtime.plans.changes import HISTORY_DAYS, detect_changes
 from airtime.plans.normalize import RAW_COLUMNS, normalize_listings
 from airtime.plans.pages import extract_listings

@@ -56,20 +56,29 @@ def parsed_routed(tables: TableSet, raw: DataFrame | None = None, year: int = DE
     )
 
 
-def resolved_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Normalisation before its keep-one step: every alias combination of every usable routed row."""
-    rows = parsed_routed(tables, raw, year)
-    rows = rows.where(F.col("date").isNotNull() & F.col("time_ok"))
-    rows = rows.where(F.col("ht_text").isNotNull() & F.col("at_text").isNotNull())
+def usable(parsed: DataFrame) -> DataFrame:
+    """Parsed routed rows whose date and time parse and whose teams text splits in two."""
+    rows = parsed.where(F.col("date").isNotNull() & F.col("time_ok"))
+    return rows.where(F.col("ht_text").isNotNull() & F.col("at_text").isNotNull())
+
+
+def resolve_parsed(tables: TableSet, parsed: DataFrame) -> DataFrame:
+    """Channel and both teams of usable parsed rows replaced by every alias target (inner joins)."""
     channels = tables.channel_aliases.where(F.col("target").isNotNull())
     teams = tables.team_aliases.where(F.col("target").isNotNull())
     team_rows = tables.alias_rows("team_aliases")
-    rows = resolve_alias(rows, channels, "channel", bound_rows=tables.alias_rows("channel_aliases"), how="inner")
+    rows = resolve_alias(usable(parsed), channels, "channel", bound_rows=tables.alias_rows("channel_aliases"),
+                         how="inner")
     rows = resolve_alias(rows, teams, "ht", source="ht_text", scope="domain", bound_rows=team_rows, how="inner")
     rows = resolve_alias(rows, teams, "at", source="at_text", scope="domain", bound_rows=team_rows, how="inner")
     return rows.select(*SNAPSHOT_COLUMNS)
 
 
+def resolved_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Normalisation before its keep-one step: every alias combination of every usable routed row."""
+    return resolve_parsed(tables, parsed_routed(tables, raw, year))
+
+
 def normalize_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Daily snapshot rows: one per (domain, snapshot_date, channel, comp, ht, at)."""
     return keep_first(resolved_listings(tables, raw, year), SNAPSHOT_KEY, ["date", "seq"])

@@ -11,7 +11,7 @@ from airtime.functions.dates import listing_date, valid_time
 from airtime.functions.text import split_teams
 from airtime.operators.routing import domain_patterns, route_to_domains
 from airtime.plans import sqlparts
-from airtime.plans.normalize import DEFAULT_YEAR, normalize_listings, parsed_routed, resolved_listings
+from airtime.plans.normalize import DEFAULT_YEAR, SNAPSHOT_KEY, parsed_routed, resolve_parsed
 from airtime.session import broadcast_if_small
 from airtime.sources.schemas import RAW_LISTINGS
 from airtime.sources.tables import TableSet
@@ -122,19 +122,22 @@ def approx_distinct_teams_per_channel(snapshots: DataFrame, rsd: float = 0.01) -
 
 
 def normalisation_yield(tables: TableSet, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per raw snapshot day: rows read, routed, quarantined, resolved and kept."""
+    """Per raw snapshot day: rows read, routed, quarantined, resolved and kept.
+
+    Kept rows are one per snapshot key, so both resolved and kept counts come
+    from one aggregation of the resolved rows by key; keep-first itself is
+    not needed for counting.
+    """
     raw_rows = tables.raw_listings.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("raw_rows"))
     parsed = parsed_routed(tables, None, year)
     bad = F.col("date").isNull() | ~F.col("time_ok")
     routed = parsed.select("snapshot_date", "seq", "domain", bad.alias("bad")).distinct()
     routed = routed.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("routed"), F.count_if("bad").alias("quarantined"))
-    resolved = resolved_listings(tables, None, year).select(
-        "snapshot_date", "seq", "domain", "channel", "comp", "ht", "at").distinct()
-    resolved = resolved.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("resolved"))
-    kept = normalize_listings(tables, None, year).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("kept"))
-    out = raw_rows.join(routed, "snapshot_date", "left").join(resolved, "snapshot_date", "left").join(
-        kept, "snapshot_date", "left")
+    resolved = resolve_parsed(tables, parsed).select(*SNAPSHOT_KEY, "seq").distinct()
+    per_key = resolved.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_key.groupBy("snapshot_date").agg(F.sum("n").alias("resolved"), F.count(F.lit(1)).alias("kept"))
+    out = raw_rows.join(routed, "snapshot_date", "left").join(per_day, "snapshot_date", "left")
     return out.select("snapshot_date", "raw_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                                       for c in ("routed", "quarantined", "resolved", "kept")])
 
