@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from airtime.plans.changes import HISTORY_DAYS, detect_changes
 from airtime.plans.normalize import RAW_COLUMNS, normalize_listings
 from airtime.plans.pages import extract_listings
-from airtime.plans.reconcile import DEFAULT_LOGGED_AT, added_messages, added_pairs, error_messages, reconcile
+from airtime.plans.reconcile import (
+    DEFAULT_LOGGED_AT, apply_broadcasts, attached_before, reconcile, write_audit_logs,
+)
 from airtime.plans.store import write_snapshot_days
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
@@ -32,7 +34,6 @@ from airtime.session import checkpoint_root
 from airtime.sources.tables import TableSet
 
 DAILY_RUN_DATE = dt.date(2026, 3, 29)
-ADDED_BROADCASTS = schemas.StructType(schemas.BROADCASTS.fields + [schemas.StructField("run_date", schemas.DateType())])
 
 
 def _window(run_date: dt.date) -> tuple[dt.date, dt.date]:
@@ -76,13 +77,10 @@ def run_daily_refresh(tables: TableSet, store: str, run_date: dt.date = DAILY_RU
                    [F.col("seq")])
     history, fresh = window_snapshots(tables, run_date, raw)
     write_snapshot_days(fresh, f"{store}/snapshots", days_of(raw, "snapshot_date"))
-    earlier = read_or_empty(spark, f"{store}/broadcasts_added", ADDED_BROADCASTS).where(F.col("run_date") < F.lit(run_date))
-    attached = tables.broadcasts.unionByName(earlier.select("id_event", "channel"))
+    attached = attached_before(spark, tables.broadcasts, store, run_date)
     outcomes = reconcile(detect_changes(history, run_date), tables.event_catalog, attached)
     overwrite_days(outcomes, f"{store}/outcomes", "run_date", [run_date])
     outcomes = read_or_empty(spark, f"{store}/outcomes", outcomes.schema).where(F.col("run_date") == F.lit(run_date))
-    apply_day = F.lit(run_date).alias("run_date")
-    overwrite_days(added_pairs(outcomes).select("*", apply_day), f"{store}/broadcasts_added", "run_date", [run_date])
-    overwrite_days(added_messages(outcomes, logged_at).select("*", apply_day), f"{store}/added_log", "run_date", [run_date])
-    overwrite_days(error_messages(outcomes, logged_at).select("*", apply_day), f"{store}/error_log", "run_date", [run_date])
+    apply_broadcasts(outcomes, store, run_date)
+    write_audit_logs(outcomes, store, run_date, logged_at)
     return outcomes.select(*schemas.OUTCOME_COLUMNS)

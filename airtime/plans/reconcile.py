@@ -23,7 +23,8 @@ from airtime.functions import messages
 from airtime.functions.text import lookup_key
 from airtime.plans import sqlparts
 from airtime.plans.changes import DEFAULT_RUN_DATE, backfill_changes, detect_changes
-from airtime.sources.schemas import CHANGE_COLUMNS, OUTCOME_COLUMNS
+from airtime.sources.schemas import BROADCASTS, CHANGE_COLUMNS, OUTCOME_COLUMNS, DateType, StructField, StructType
+from airtime.sources.store import overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
 
 MATCH_KEY = ["comp", "date", "ht", "at"]
@@ -111,6 +112,34 @@ def broadcasts_after_apply(broadcasts: DataFrame, outcomes: DataFrame) -> DataFr
     return broadcasts.select("id_event", "channel").unionByName(added_pairs(outcomes))
 
 
+ADDED_BROADCASTS = StructType(BROADCASTS.fields + [StructField("run_date", DateType())])
+
+
+def attached_before(spark, broadcasts: DataFrame, store: str, run_date: dt.date) -> DataFrame:
+    """Stored broadcasts plus the pairs that runs before ``run_date`` appended to ``store``."""
+    earlier = read_or_empty(spark, f"{store}/broadcasts_added", ADDED_BROADCASTS).where(
+        F.col("run_date") < F.lit(run_date))
+    return broadcasts.select("id_event", "channel").unionByName(earlier.select("id_event", "channel"))
+
+
+def apply_broadcasts(outcomes: DataFrame, store: str, run_date: dt.date) -> None:
+    """Append the run's added pairs to the store's broadcasts, as the run's own partition.
+
+    Stored rows are never rewritten; rerunning the day rewrites only its own
+    partition with the same pairs, so applying a run twice adds nothing.
+    """
+    pairs = added_pairs(outcomes).select("*", F.lit(run_date).alias("run_date"))
+    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", [run_date])
+
+
+def write_audit_logs(outcomes: DataFrame, store: str, run_date: dt.date,
+                     logged_at: dt.datetime = DEFAULT_LOGGED_AT) -> None:
+    """Append the run's added and not-found audit rows (``added_log`` and ``error_log``, by run date)."""
+    day = F.lit(run_date).alias("run_date")
+    overwrite_days(added_messages(outcomes, logged_at).select("*", day), f"{store}/added_log", "run_date", [run_date])
+    overwrite_days(error_messages(outcomes, logged_at).select("*", day), f"{store}/error_log", "run_date", [run_date])
+
+
 def postponed_matches(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == "postponed").select(
         "domain", "date", "channel", "comp", "ht", "at", "id_event", "change")

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.plans.changes import detect_changes
-from airtime.plans.daily import ADDED_BROADCASTS
-from airtime.plans.reconcile import added_pairs, reconcile
+from airtime.plans.reconcile import apply_broadcasts, attached_before, reconcile
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -50,13 +49,10 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
         if day not in done:
             if stop_after is not None and ran >= stop_after:
                 break
-            earlier = read_or_empty(spark, f"{store}/broadcasts_added", ADDED_BROADCASTS).where(
-                F.col("run_date") < F.lit(day))
-            attached = tables.broadcasts.unionByName(earlier.select("id_event", "channel"))
+            attached = attached_before(spark, tables.broadcasts, store, day)
             outcomes = reconcile(detect_changes(tables.snapshots, day), tables.event_catalog, attached)
             outcomes = outcomes.checkpoint(eager=True)
-            overwrite_days(added_pairs(outcomes).select("*", F.lit(day).alias("run_date")),
-                           f"{store}/broadcasts_added", "run_date", [day])
+            apply_broadcasts(outcomes, store, day)
             overwrite_days(outcomes, f"{store}/outcomes", "run_date", [day])
             ran += 1
         day += dt.timedelta(days=1)
