@@ -41,7 +41,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def row_count(df: DataFrame, key: str) -> int:
     """Row count of a dimension table, computed once per session and key."""
     spark = df.sparkSession
-    memo_key = (spark.sparkContext.applicationId, key)
+    memo_key = (spark.conf.get("spark.app.id", None) or str(id(spark)), key)
     if memo_key not in _row_counts:
         _row_counts[memo_key] = df.count()
     return _row_counts[memo_key]

@@ -54,8 +54,13 @@ class TableSet:
         a single task.  Filters and column pruning still reach the scan.
         """
         df = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) plan the scan as it is.
+            return df
+        if splits < cores:
             df = df.repartition(cores, *[F.col(c) for c in SPREAD_KEYS[name]])
         return df
 
