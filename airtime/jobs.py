@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.plans import aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store
+from airtime.session import work_dir
 from airtime.sources.tables import TableSet
+from airtime.streaming import outcomes as outcome_runs
 
 
 def _t(spark: SparkSession, root: str) -> TableSet:
@@ -293,11 +295,14 @@ def merged_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_refresh(_t(spark, root))
+    """The daily run for its default day, against a fresh store below the checkpoint root."""
+    return daily.run_daily_refresh(_t(spark, root), work_dir(spark, "daily_refresh"))
 
 
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.reconcile_run_dates(_t(spark, root), reconcile.STREAM_FIRST_RUN, reconcile.STREAM_LAST_RUN)
+    """Run dates reconciled in order, each run's broadcasts stored before the next, in a fresh store."""
+    return outcome_runs.run_reconcile_days(_t(spark, root), work_dir(spark, "stream_outcomes"),
+                                           reconcile.STREAM_FIRST_RUN, reconcile.STREAM_LAST_RUN)
 
 
 # Maintenance reports.

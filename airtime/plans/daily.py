@@ -81,6 +81,6 @@ def run_daily_refresh(tables: TableSet, store: str, run_date: dt.date = DAILY_RU
     outcomes = reconcile(detect_changes(history, run_date), tables.event_catalog, attached)
     overwrite_days(outcomes, f"{store}/outcomes", "run_date", [run_date])
     outcomes = read_or_empty(spark, f"{store}/outcomes", outcomes.schema).where(F.col("run_date") == F.lit(run_date))
-    apply_broadcasts(outcomes, store, run_date)
+    apply_broadcasts(outcomes, store, [run_date])
     write_audit_logs(outcomes, store, run_date, logged_at)
     return outcomes.select(*schemas.OUTCOME_COLUMNS)

@@ -71,7 +71,7 @@ def reconcile_broadcasts(tables: TableSet, run_date: dt.date = DEFAULT_RUN_DATE)
     return reconcile(detect_changes(tables.snapshots, run_date), tables.event_catalog, tables.broadcasts)
 
 
-def reconcile_run_dates(tables: TableSet, first: dt.date, last: dt.date) -> DataFrame:
+def reconcile_run_dates(tables: TableSet, first: dt.date, last: dt.date, broadcasts: DataFrame | None = None) -> DataFrame:
     """Reconcile every run date from ``first`` to ``last`` as if run one after another.
 
     Each run sees the broadcasts attached by earlier runs.  A pair is added at
@@ -82,7 +82,8 @@ def reconcile_run_dates(tables: TableSet, first: dt.date, last: dt.date) -> Data
     """
     changes = backfill_changes(tables.snapshots, first_run=first, last_run=last)
     matched = match_events(changes, tables.event_catalog)
-    return classify(matched, tables.broadcasts, ["run_date", *RUN_ORDER]).select(*OUTCOME_COLUMNS)
+    attached = tables.broadcasts if broadcasts is None else broadcasts
+    return classify(matched, attached, ["run_date", *RUN_ORDER]).select(*OUTCOME_COLUMNS)
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:
@@ -122,14 +123,14 @@ def attached_before(spark, broadcasts: DataFrame, store: str, run_date: dt.date)
     return broadcasts.select("id_event", "channel").unionByName(earlier.select("id_event", "channel"))
 
 
-def apply_broadcasts(outcomes: DataFrame, store: str, run_date: dt.date) -> None:
-    """Append the run's added pairs to the store's broadcasts, as the run's own partition.
+def apply_broadcasts(outcomes: DataFrame, store: str, run_dates: list[dt.date]) -> None:
+    """Append the added pairs of runs ``run_dates`` to the store's broadcasts, one partition per run.
 
-    Stored rows are never rewritten; rerunning the day rewrites only its own
+    Stored rows are never rewritten; rerunning a day rewrites only its own
     partition with the same pairs, so applying a run twice adds nothing.
     """
-    pairs = added_pairs(outcomes).select("*", F.lit(run_date).alias("run_date"))
-    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", [run_date])
+    pairs = outcomes.where(F.col("outcome") == "added").select("id_event", "channel", "run_date")
+    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", run_dates)
 
 
 def write_audit_logs(outcomes: DataFrame, store: str, run_date: dt.date,

@@ -2,10 +2,13 @@
 
 Progress lives in a store folder: ``broadcasts_added/run_date=D`` holds the
 pairs run D attached and ``outcomes/run_date=D`` its outcome rows.  The
-outcomes partition is written last and marks the day complete; a restarted
-runner resumes at the first run date without it.  A day that stopped half way
-is recomputed from the broadcasts of earlier days only, so rewriting it gives
-the same rows.
+outcomes partition is written after the broadcasts and marks the day
+complete; a restarted runner resumes at the first run date without it, and
+recomputes from there with the broadcasts earlier days stored.
+
+Several consecutive pending days are computed in one job (a pair is added at
+its first candidate row over run date and run order, unless attached
+before), then stored day by day.  ``days_per_job=1`` runs one day per job.
 """
 
 from __future__ import annotations
@@ -15,8 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.plans.changes import detect_changes
-from airtime.plans.reconcile import apply_broadcasts, attached_before, reconcile
+from airtime.plans.reconcile import apply_broadcasts, attached_before, reconcile_run_dates
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -35,7 +37,7 @@ def completed_run_dates(spark, store: str) -> set[dt.date]:
 
 
 def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.date,
-                       stop_after: int | None = None) -> DataFrame:
+                       stop_after: int | None = None, days_per_job: int = 7) -> DataFrame:
     """Reconcile each run date from ``first`` to ``last`` in order; returns all stored outcome rows.
 
     ``stop_after`` ends the call after that many newly completed days (a
@@ -43,18 +45,19 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
     """
     spark = tables.spark
     done = completed_run_dates(spark, store)
-    ran = 0
-    day = first
-    while day <= last:
-        if day not in done:
-            if stop_after is not None and ran >= stop_after:
-                break
-            attached = attached_before(spark, tables.broadcasts, store, day)
-            outcomes = reconcile(detect_changes(tables.snapshots, day), tables.event_catalog, attached)
-            outcomes = outcomes.checkpoint(eager=True)
-            apply_broadcasts(outcomes, store, day)
-            overwrite_days(outcomes, f"{store}/outcomes", "run_date", [day])
-            ran += 1
-        day += dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    pending = [d for d in days if d not in done]
+    if pending:
+        # Everything after the first incomplete day is recomputed, so later days
+        # never rest on broadcasts that were not there when they ran.
+        pending = [d for d in days if d >= pending[0]]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    for i in range(0, len(pending), days_per_job):
+        chunk = pending[i:i + days_per_job]
+        attached = attached_before(spark, tables.broadcasts, store, chunk[0])
+        outcomes = reconcile_run_dates(tables, chunk[0], chunk[-1], attached).checkpoint(eager=True)
+        apply_broadcasts(outcomes, store, chunk)
+        overwrite_days(outcomes, f"{store}/outcomes", "run_date", chunk)
     stored = read_or_empty(spark, f"{store}/outcomes", OUTCOMES)
     return stored.where(F.col("run_date").between(F.lit(first), F.lit(last))).select(*schemas.OUTCOME_COLUMNS)
