@@ -75,8 +75,15 @@ def run_daily_refresh(tables: TableSet, store: str, run_date: dt.date = DAILY_RU
     extracted = extracted.withColumn("loaded_at", F.lit(logged_at).cast("timestamp_ntz"))
     overwrite_days(extracted, f"{store}/raw_listings", "snapshot_date", days_of(extracted, "snapshot_date"),
                    [F.col("seq")])
-    history, fresh = window_snapshots(tables, run_date, raw)
-    write_snapshot_days(fresh, f"{store}/snapshots", days_of(raw, "snapshot_date"))
+    raw_days = days_of(raw, "snapshot_date")
+    _, fresh = window_snapshots(tables, run_date, raw)
+    write_snapshot_days(fresh, f"{store}/snapshots", raw_days)
+    # The days just written are read back rather than normalised a second time.
+    first, last = _window(run_date)
+    written = read_or_empty(spark, f"{store}/snapshots", schemas.SNAPSHOTS).where(F.col("snapshot_date").isin(raw_days))
+    stored = tables.snapshots.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))
+                                    & ~F.col("snapshot_date").isin(raw_days))
+    history = written.select(*schemas.SNAPSHOT_COLUMNS).unionByName(stored.select(*schemas.SNAPSHOT_COLUMNS))
     attached = attached_before(spark, tables.broadcasts, store, run_date)
     outcomes = reconcile(detect_changes(history, run_date), tables.event_catalog, attached)
     overwrite_days(outcomes, f"{store}/outcomes", "run_date", [run_date])
