@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.session import checkpoint_root
+
 GROUP = ["domain", "snapshot_date"]
 
 
@@ -28,6 +30,7 @@ def sort_listings(df: DataFrame) -> DataFrame:
 
 def number_rows(df: DataFrame, name: str = "row_no") -> DataFrame:
     """Zero-based position of each row in listing order within its (domain, snapshot_date)."""
+    checkpoint_root(df.sparkSession)
     ordered = sort_listings(df).withColumn("__part", F.spark_partition_id())
     # The sorted rows and their task numbers are fixed once, so counts and rows agree.
     ordered = ordered.checkpoint(eager=True)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.plans.reconcile import apply_broadcasts, attached_before, reconcile_run_dates
+from airtime.session import checkpoint_root
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -44,6 +45,7 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
     planned stop); calling again resumes where it ended.
     """
     spark = tables.spark
+    checkpoint_root(spark)
     done = completed_run_dates(spark, store)
     days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
     pending = [d for d in days if d not in done]
