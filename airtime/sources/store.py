@@ -39,10 +39,10 @@ def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.
                    sort_by: list | None = None) -> None:
     """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days).
 
-    Rows are range-partitioned and sorted by day, then ``sort_by``, so each
-    file is ordered and a day with many rows is split over many tasks.  The
-    rows are persisted for the write, so finding which days are empty does
-    not compute them twice.
+    Each task sorts its rows by day, then ``sort_by``, and writes one ordered
+    file per day it holds, so a day with many rows is written by many tasks
+    and nothing is shuffled for the write.  The rows are persisted for the
+    write, so finding which days are empty does not compute them twice.
     """
     days = sorted(set(days))
     if not days:
@@ -52,7 +52,7 @@ def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.
     try:
         present = set(days_of(df, day_column))
         (
-            df.repartitionByRange(*order).sortWithinPartitions(*order)
+            df.sortWithinPartitions(*order)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_column).parquet(path)
         )
