@@ -15,301 +15,301 @@ from airtime.sources.tables import TableSet
 from airtime.streaming import outcomes as outcome_runs
 
 
-def _t(spark: SparkSession, root: str) -> TableSet:
+def _tables(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
 
 
 # Normalisation and change detection.
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.normalize_listings(_t(spark, root))
+    return normalize.normalize_listings(_tables(spark, root))
 
 
 def hidden_series_games(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.hidden_series_games(_t(spark, root))
+    return normalize.hidden_series_games(_tables(spark, root))
 
 
 def detect_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes.detect_changes(_t(spark, root).snapshots)
+    return changes.detect_changes(_tables(spark, root).snapshots)
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    return changes.snapshot_history(_t(spark, root).snapshots, changes.DEFAULT_HISTORY_DATE)
+    return changes.snapshot_history(_tables(spark, root).snapshots, changes.DEFAULT_HISTORY_DATE)
 
 
 def backfill_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes.backfill_changes(_t(spark, root).snapshots)
+    return changes.backfill_changes(_tables(spark, root).snapshots)
 
 
 def change_summary(spark: SparkSession, root: str) -> DataFrame:
-    return changes.change_counts(changes.backfill_changes(_t(spark, root).snapshots), "domain")
+    return changes.change_counts(changes.backfill_changes(_tables(spark, root).snapshots), "domain")
 
 
 def channel_churn(spark: SparkSession, root: str) -> DataFrame:
-    return changes.change_counts(changes.backfill_changes(_t(spark, root).snapshots), "channel")
+    return changes.change_counts(changes.backfill_changes(_tables(spark, root).snapshots), "channel")
 
 
 def idle_domains(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return changes.idle_domains(t.comp_aliases, changes.detect_changes(t.snapshots))
 
 
 # Reconciliation.
 def reconcile_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.reconcile_broadcasts(_t(spark, root))
+    return reconcile.reconcile_broadcasts(_tables(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.run_summary(reconcile.reconcile_broadcasts(_t(spark, root)))
+    return reconcile.run_summary(reconcile.reconcile_broadcasts(_tables(spark, root)))
 
 
 def added_messages(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.added_messages(reconcile.reconcile_broadcasts(_t(spark, root)))
+    return reconcile.added_messages(reconcile.reconcile_broadcasts(_tables(spark, root)))
 
 
 def error_messages(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.error_messages(reconcile.reconcile_broadcasts(_t(spark, root)))
+    return reconcile.error_messages(reconcile.reconcile_broadcasts(_tables(spark, root)))
 
 
 def broadcasts_after_apply(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return reconcile.broadcasts_after_apply(t.broadcasts, reconcile.reconcile_broadcasts(t))
 
 
 def postponed_matches(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.postponed_matches(reconcile.reconcile_broadcasts(_t(spark, root)))
+    return reconcile.postponed_matches(reconcile.reconcile_broadcasts(_tables(spark, root)))
 
 
 def catalog_near_misses(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return reconcile.catalog_near_misses(reconcile.reconcile_broadcasts(t), t.event_catalog)
 
 
 def lookup_keys(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.lookup_keys(changes.detect_changes(_t(spark, root).snapshots))
+    return reconcile.lookup_keys(changes.detect_changes(_tables(spark, root).snapshots))
 
 
 # Snapshot history reports.
 def snapshot_day_counts(spark: SparkSession, root: str) -> DataFrame:
-    return history.snapshot_day_counts(_t(spark, root).snapshots)
+    return history.snapshot_day_counts(_tables(spark, root).snapshots)
 
 
 def missing_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return history.missing_snapshot_days(t.snapshots, t.comp_aliases)
 
 
 def duplicate_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
-    return history.duplicate_snapshot_rows(_t(spark, root).snapshots)
+    return history.duplicate_snapshot_rows(_tables(spark, root).snapshots)
 
 
 def listing_lifetimes(spark: SparkSession, root: str) -> DataFrame:
-    return history.listing_lifetimes(_t(spark, root).snapshots)
+    return history.listing_lifetimes(_tables(spark, root).snapshots)
 
 
 def lead_time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return history.lead_time_histogram(_t(spark, root).snapshots)
+    return history.lead_time_histogram(_tables(spark, root).snapshots)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return history.approx_lead_time_quantiles(_t(spark, root).snapshots)
+    return history.approx_lead_time_quantiles(_tables(spark, root).snapshots)
 
 
 def flapping_listings(spark: SparkSession, root: str) -> DataFrame:
-    return history.flapping_listings(_t(spark, root).snapshots)
+    return history.flapping_listings(_tables(spark, root).snapshots)
 
 
 def kickoff_time_changes(spark: SparkSession, root: str) -> DataFrame:
-    return history.kickoff_time_changes(_t(spark, root).snapshots)
+    return history.kickoff_time_changes(_tables(spark, root).snapshots)
 
 
 def channel_schedule_clashes(spark: SparkSession, root: str) -> DataFrame:
-    return history.channel_schedule_clashes(_t(spark, root).snapshots)
+    return history.channel_schedule_clashes(_tables(spark, root).snapshots)
 
 
 def match_day_load(spark: SparkSession, root: str) -> DataFrame:
-    return history.match_day_load(_t(spark, root).snapshots)
+    return history.match_day_load(_tables(spark, root).snapshots)
 
 
 def team_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return history.team_schedule(_t(spark, root).snapshots)
+    return history.team_schedule(_tables(spark, root).snapshots)
 
 
 def approx_distinct_teams_per_channel(spark: SparkSession, root: str) -> DataFrame:
-    return raw.approx_distinct_teams_per_channel(_t(spark, root).snapshots)
+    return raw.approx_distinct_teams_per_channel(_tables(spark, root).snapshots)
 
 
 # Catalog and broadcast reports.
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.catalog_coverage(t.snapshots, t.event_catalog)
 
 
 def channels_per_event(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.channels_per_event(t.snapshots, t.event_catalog, t.broadcasts)
 
 
 def top_channels_by_events(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.top_channels_by_events(t.snapshots, t.event_catalog)
 
 
 def missing_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.missing_broadcasts(t.snapshots, t.event_catalog, t.broadcasts)
 
 
 def orphan_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.orphan_broadcasts(t.broadcasts, t.event_catalog, t.channel_aliases)
 
 
 def duplicate_catalog_events(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.duplicate_catalog_events(_t(spark, root).event_catalog)
+    return catalog.duplicate_catalog_events(_tables(spark, root).event_catalog)
 
 
 # Alias reports.
 def alias_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.alias_catalog(_t(spark, root))
+    return aliases.alias_catalog(_tables(spark, root))
 
 
 def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.alias_conflicts(_t(spark, root))
+    return aliases.alias_conflicts(_tables(spark, root))
 
 
 def channel_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.channel_fanout(_t(spark, root))
+    return aliases.channel_fanout(_tables(spark, root))
 
 
 def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.unresolved_names(_t(spark, root))
+    return aliases.unresolved_names(_tables(spark, root))
 
 
 def team_alias_components(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.team_alias_components(_t(spark, root))
+    return aliases.team_alias_components(_tables(spark, root))
 
 
 def channel_alias_components(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.channel_alias_components(_t(spark, root))
+    return aliases.channel_alias_components(_tables(spark, root))
 
 
 # Raw listing jobs and checks.
 def raw_listings_for_day(spark: SparkSession, root: str) -> DataFrame:
-    return raw.raw_listings_for_day(_t(spark, root).raw_listings)
+    return raw.raw_listings_for_day(_tables(spark, root).raw_listings)
 
 
 def split_teams(spark: SparkSession, root: str) -> DataFrame:
-    return raw.split_teams_report(_t(spark, root).raw_listings)
+    return raw.split_teams_report(_tables(spark, root).raw_listings)
 
 
 def routed_listings(spark: SparkSession, root: str) -> DataFrame:
-    return raw.routed_listings(_t(spark, root))
+    return raw.routed_listings(_tables(spark, root))
 
 
 def cross_domain_listings(spark: SparkSession, root: str) -> DataFrame:
-    return raw.cross_domain_listings(_t(spark, root))
+    return raw.cross_domain_listings(_tables(spark, root))
 
 
 def unrouted_competitions(spark: SparkSession, root: str) -> DataFrame:
-    return raw.unrouted_competitions(_t(spark, root))
+    return raw.unrouted_competitions(_tables(spark, root))
 
 
 def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return raw.raw_quarantine(_t(spark, root).raw_listings)
+    return raw.raw_quarantine(_tables(spark, root).raw_listings)
 
 
 def late_raw_batches(spark: SparkSession, root: str) -> DataFrame:
-    return raw.late_raw_batches(_t(spark, root).raw_listings)
+    return raw.late_raw_batches(_tables(spark, root).raw_listings)
 
 
 def approx_heavy_channels(spark: SparkSession, root: str) -> DataFrame:
-    return raw.approx_heavy_channels(_t(spark, root).raw_listings)
+    return raw.approx_heavy_channels(_tables(spark, root).raw_listings)
 
 
 def approx_distinct_listings_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return raw.approx_distinct_listings_per_day(_t(spark, root).raw_listings)
+    return raw.approx_distinct_listings_per_day(_tables(spark, root).raw_listings)
 
 
 def normalisation_yield(spark: SparkSession, root: str) -> DataFrame:
-    return raw.normalisation_yield(_t(spark, root))
+    return raw.normalisation_yield(_tables(spark, root))
 
 
 # Stored lookup responses.
 def response_events(spark: SparkSession, root: str) -> DataFrame:
-    return responses.response_events(_t(spark, root).responses)
+    return responses.response_events(_tables(spark, root).responses)
 
 
 def lookup_errors(spark: SparkSession, root: str) -> DataFrame:
-    return responses.lookup_errors(_t(spark, root).responses)
+    return responses.lookup_errors(_tables(spark, root).responses)
 
 
 def postponement_disagreements(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return responses.postponement_disagreements(t.responses, t.event_catalog)
 
 
 def reconcile_from_responses(spark: SparkSession, root: str) -> DataFrame:
-    return responses.reconcile_from_stored_responses(_t(spark, root))
+    return responses.reconcile_from_stored_responses(_tables(spark, root))
 
 
 # Guide pages.
 def guide_items(spark: SparkSession, root: str) -> DataFrame:
-    return pages.guide_items_of_all_pages(_t(spark, root))
+    return pages.guide_items_of_all_pages(_tables(spark, root))
 
 
 def page_extraction_stats(spark: SparkSession, root: str) -> DataFrame:
-    return pages.page_extraction_stats(_t(spark, root).guide_pages)
+    return pages.page_extraction_stats(_tables(spark, root).guide_pages)
 
 
 def pending_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.pending_pages(_t(spark, root))
+    return pages.pending_pages(_tables(spark, root))
 
 
 def unconfigured_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.unconfigured_pages(_t(spark, root))
+    return pages.unconfigured_pages(_tables(spark, root))
 
 
 def repeated_page_fetches(spark: SparkSession, root: str) -> DataFrame:
-    return pages.repeated_page_fetches(_t(spark, root).guide_pages)
+    return pages.repeated_page_fetches(_tables(spark, root).guide_pages)
 
 
 def late_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.late_pages(_t(spark, root).guide_pages)
+    return pages.late_pages(_tables(spark, root).guide_pages)
 
 
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
-    return pages.extract_listings(_t(spark, root))
+    return pages.extract_listings(_tables(spark, root))
 
 
 # The older single-sport change check.
 def legacy_changes(spark: SparkSession, root: str) -> DataFrame:
-    return legacy.legacy_changes(_t(spark, root))
+    return legacy.legacy_changes(_tables(spark, root))
 
 
 def legacy_summary(spark: SparkSession, root: str) -> DataFrame:
-    return legacy.legacy_summary(_t(spark, root))
+    return legacy.legacy_summary(_tables(spark, root))
 
 
 def merged_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
-    return store.merged_snapshot_store(_t(spark, root))
+    return store.merged_snapshot_store(_tables(spark, root))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily run for its default day, against a fresh store below the checkpoint root."""
-    return daily.run_daily_refresh(_t(spark, root), work_dir(spark, "daily_refresh"))
+    return daily.run_daily_refresh(_tables(spark, root), work_dir(spark, "daily_refresh"))
 
 
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Run dates reconciled in order, each run's broadcasts stored before the next, in a fresh store."""
-    return outcome_runs.run_reconcile_days(_t(spark, root), work_dir(spark, "stream_outcomes"),
+    return outcome_runs.run_reconcile_days(_tables(spark, root), work_dir(spark, "stream_outcomes"),
                                            reconcile.STREAM_FIRST_RUN, reconcile.STREAM_LAST_RUN)
 
 
 # Maintenance reports.
 def alias_usage(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.alias_usage(_t(spark, root))
+    return aliases.alias_usage(_tables(spark, root))
 
 
 def broadcast_backlog_age(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _tables(spark, root)
     return catalog.broadcast_backlog_age(t.snapshots, t.event_catalog, t.broadcasts)
