@@ -27,19 +27,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _month_numbers() -> Column:
+    """Month name (full or three-letter) to month number."""
+    pairs = []
+    for number, (full, short) in enumerate(zip(MONTHS, MONTH_ABBREVIATIONS), start=1):
+        pairs += [F.lit(full), F.lit(number)] + ([F.lit(short), F.lit(number)] if short != full else [])
+    return F.create_map(*pairs)
+
+
 def listing_date(text: Column | str, year: int) -> Column:
     """The match date of a ``d MMMM`` or ``d MMM`` text in ``year``; null when it is not a valid day.
 
-    The shape check keeps the month's case as written (the date parser itself
-    ignores case); the parser then rejects unknown month names and days that
-    do not exist in that year.
+    The shape check keeps the month's case as written; the month is looked up
+    by name and the date built from numbers, so days that do not exist in
+    that year (31 April, 29 February 2026) give null.
     """
     t = _col(text)
-    with_year = F.concat(t, F.lit(f" {year:04d}"))
-    # Pick the pattern by the month word's length so valid texts parse on the first try.
-    short = F.length(F.substring_index(t, " ", -1)) == 3
-    parsed = F.when(short, F.try_to_date(with_year, "d MMM yyyy")).otherwise(F.try_to_date(with_year, "d MMMM yyyy"))
-    return F.when(t.rlike(DATE_SHAPE), parsed)
+    month = F.try_element_at(_month_numbers(), F.substring_index(t, " ", -1))
+    day = F.substring_index(t, " ", 1).try_cast("int")
+    built = F.try_make_timestamp_ntz(F.lit(year), month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(t.rlike(DATE_SHAPE), F.to_date(built))
 
 
 def valid_time(text: Column | str) -> Column:
