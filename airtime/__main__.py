@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,13 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="airtime", description="Run a named listings job.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in job_names():
+            print(f"{name:36s} {getattr(jobs, name).__doc__.strip().splitlines()[0]}")
+        return
+    parser = argparse.ArgumentParser(prog="airtime", description="Run a named listings job (--list shows them all).")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", help="folder to write the result to (Parquet, overwritten)")
