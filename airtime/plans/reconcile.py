@@ -123,14 +123,16 @@ def attached_before(spark, broadcasts: DataFrame, store: str, run_date: dt.date)
     return broadcasts.select("id_event", "channel").unionByName(earlier.select("id_event", "channel"))
 
 
-def apply_broadcasts(outcomes: DataFrame, store: str, run_dates: list[dt.date]) -> None:
+def apply_broadcasts(outcomes: DataFrame, store: str, run_dates: list[dt.date],
+                     present: list[dt.date] | None = None) -> None:
     """Append the added pairs of runs ``run_dates`` to the store's broadcasts, one partition per run.
 
     Stored rows are never rewritten; rerunning a day rewrites only its own
     partition with the same pairs, so applying a run twice adds nothing.
+    ``present`` may name the run dates that added pairs, when the caller knows them.
     """
     pairs = outcomes.where(F.col("outcome") == "added").select("id_event", "channel", "run_date")
-    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", run_dates)
+    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", run_dates, present=present)
 
 
 def write_audit_logs(outcomes: DataFrame, store: str, run_date: dt.date,

@@ -36,28 +36,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.date],
-                   sort_by: list | None = None) -> None:
+                   sort_by: list | None = None, present: Iterable[dt.date] | None = None) -> None:
     """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days).
 
     Each task sorts its rows by day, then ``sort_by``, and writes one ordered
     file per day it holds, so a day with many rows is written by many tasks
     and nothing is shuffled for the write.  The rows are persisted for the
-    write, so finding which days are empty does not compute them twice.
+    write, so finding which days are empty does not compute them twice;
+    a caller that already knows the days holding rows passes them as
+    ``present`` and skips that step.
     """
     days = sorted(set(days))
     if not days:
         return
     order = [F.col(day_column)] + list(sort_by or [])
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = set(days_of(df, day_column))
-        (
-            df.sortWithinPartitions(*order)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column).parquet(path)
-        )
-    finally:
-        df.unpersist()
+
+    def write(rows: DataFrame) -> None:
+        (rows.sortWithinPartitions(*order).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(path))
+
+    if present is not None:
+        present = set(present)
+        write(df)
+    else:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            present = set(days_of(df, day_column))
+            write(df)
+        finally:
+            df.unpersist()
     empty = df.sparkSession.createDataFrame([], df.drop(day_column).schema)
     for day in days:
         if day not in present:

@@ -59,7 +59,9 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
         chunk = pending[i:i + days_per_job]
         attached = attached_before(spark, tables.broadcasts, store, chunk[0])
         outcomes = reconcile_run_dates(tables, chunk[0], chunk[-1], attached).checkpoint(eager=True)
-        apply_broadcasts(outcomes, store, chunk)
-        overwrite_days(outcomes, f"{store}/outcomes", "run_date", chunk)
+        # One small aggregation tells which run dates have rows and which added pairs.
+        per_day = outcomes.groupBy("run_date").agg(F.count_if(F.col("outcome") == "added").alias("added")).collect()
+        apply_broadcasts(outcomes, store, chunk, present=[r.run_date for r in per_day if r.added > 0])
+        overwrite_days(outcomes, f"{store}/outcomes", "run_date", chunk, present=[r.run_date for r in per_day])
     stored = read_or_empty(spark, f"{store}/outcomes", OUTCOMES)
     return stored.where(F.col("run_date").between(F.lit(first), F.lit(last))).select(*schemas.OUTCOME_COLUMNS)
