@@ -25,7 +25,7 @@ from airtime.plans.changes import HISTORY_DAYS, detect_changes
 from airtime.plans.normalize import RAW_COLUMNS, normalize_listings
 from airtime.plans.pages import extract_listings
 from airtime.plans.reconcile import (
-    DEFAULT_LOGGED_AT, apply_broadcasts, attached_before, reconcile, write_audit_logs,
+    DEFAULT_LOGGED_AT, apply_broadcasts, attached_before, outcome_counts, reconcile, write_audit_logs,
 )
 from airtime.plans.store import write_snapshot_days
 from airtime.sources import schemas
@@ -88,6 +88,7 @@ def run_daily_refresh(tables: TableSet, store: str, run_date: dt.date = DAILY_RU
     outcomes = reconcile(detect_changes(history, run_date), tables.event_catalog, attached)
     overwrite_days(outcomes, f"{store}/outcomes", "run_date", [run_date])
     outcomes = read_or_empty(spark, f"{store}/outcomes", outcomes.schema).where(F.col("run_date") == F.lit(run_date))
-    apply_broadcasts(outcomes, store, [run_date])
-    write_audit_logs(outcomes, store, run_date, logged_at)
+    counts = outcome_counts(outcomes)
+    apply_broadcasts(outcomes, store, [run_date], present=[run_date] if counts.get("added") else [])
+    write_audit_logs(outcomes, store, run_date, logged_at, counts)
     return outcomes.select(*schemas.OUTCOME_COLUMNS)

@@ -136,11 +136,25 @@ def apply_broadcasts(outcomes: DataFrame, store: str, run_dates: list[dt.date],
 
 
 def write_audit_logs(outcomes: DataFrame, store: str, run_date: dt.date,
-                     logged_at: dt.datetime = DEFAULT_LOGGED_AT) -> None:
-    """Append the run's added and not-found audit rows (``added_log`` and ``error_log``, by run date)."""
+                     logged_at: dt.datetime = DEFAULT_LOGGED_AT, counts: dict[str, int] | None = None) -> None:
+    """Append the run's added and not-found audit rows (``added_log`` and ``error_log``, by run date).
+
+    ``counts`` may give the run's number of rows per outcome, when the caller knows them.
+    """
     day = F.lit(run_date).alias("run_date")
-    overwrite_days(added_messages(outcomes, logged_at).select("*", day), f"{store}/added_log", "run_date", [run_date])
-    overwrite_days(error_messages(outcomes, logged_at).select("*", day), f"{store}/error_log", "run_date", [run_date])
+
+    def known(outcome: str) -> list[dt.date] | None:
+        return None if counts is None else ([run_date] if counts.get(outcome) else [])
+
+    overwrite_days(added_messages(outcomes, logged_at).select("*", day), f"{store}/added_log", "run_date", [run_date],
+                   present=known("added"))
+    overwrite_days(error_messages(outcomes, logged_at).select("*", day), f"{store}/error_log", "run_date", [run_date],
+                   present=known("not_found"))
+
+
+def outcome_counts(outcomes: DataFrame) -> dict[str, int]:
+    """Number of rows per outcome (a handful of values)."""
+    return {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
 
 
 def postponed_matches(outcomes: DataFrame) -> DataFrame:
