@@ -53,3 +53,11 @@ def valid_time(text: Column | str) -> Column:
     """True when the text is an ``h:mma`` or ``H:mm`` time of day; null for null text."""
     t = _col(text)
     return t.rlike(TIME_12H_PATTERN) | t.rlike(TIME_24H_PATTERN)
+
+
+def listing_date_or_fail(text: Column | str, year: int) -> Column:
+    """Like ``listing_date``, but a text that does not parse fails the job, naming the text."""
+    t = _col(text)
+    parsed = listing_date(t, year)
+    return F.when(t.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("unparseable listing date: "), t))).otherwise(parsed)

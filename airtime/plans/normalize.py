@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airtime.functions.dates import listing_date, valid_time
+from airtime.functions.dates import listing_date, listing_date_or_fail, valid_time
 from airtime.functions.text import split_teams
 from airtime.operators.dedupe import keep_first
 from airtime.operators.joins import resolve_alias
@@ -43,13 +43,19 @@ def routed_raw(tables: TableSet, raw: DataFrame | None = None, *, with_target: b
                             with_target=with_target)
 
 
-def parsed_routed(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Routed rows (one per competition target) with parsed date, time check and split teams."""
+def parsed_routed(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR,
+                  strict_dates: bool = False) -> DataFrame:
+    """Routed rows (one per competition target) with parsed date, time check and split teams.
+
+    With ``strict_dates`` a routed row whose date text does not parse fails
+    the job instead of being quarantined.
+    """
     rows = routed_raw(tables, raw, with_target=True)
     ht, at = split_teams("teams")
+    parse = listing_date_or_fail if strict_dates else listing_date
     return rows.select(
         "domain", "snapshot_date", "seq", F.col("date").alias("date_text"),
-        listing_date("date", year).alias("date"), "time",
+        parse("date", year).alias("date"), "time",
         F.coalesce(valid_time("time"), F.lit(False)).alias("time_ok"),
         "sport", "teams", F.col("comp_target").alias("comp"), "channel",
         ht.alias("ht_text"), at.alias("at_text"),
@@ -74,14 +80,16 @@ def resolve_parsed(tables: TableSet, parsed: DataFrame) -> DataFrame:
     return rows.select(*SNAPSHOT_COLUMNS)
 
 
-def resolved_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+def resolved_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR,
+                      strict_dates: bool = False) -> DataFrame:
     """Normalisation before its keep-one step: every alias combination of every usable routed row."""
-    return resolve_parsed(tables, parsed_routed(tables, raw, year))
+    return resolve_parsed(tables, parsed_routed(tables, raw, year, strict_dates))
 
 
-def normalize_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+def normalize_listings(tables: TableSet, raw: DataFrame | None = None, year: int = DEFAULT_YEAR,
+                       strict_dates: bool = False) -> DataFrame:
     """Daily snapshot rows: one per (domain, snapshot_date, channel, comp, ht, at)."""
-    return keep_first(resolved_listings(tables, raw, year), SNAPSHOT_KEY, ["date", "seq"])
+    return keep_first(resolved_listings(tables, raw, year, strict_dates), SNAPSHOT_KEY, ["date", "seq"])
 
 
 def hidden_series_games(tables: TableSet, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -126,3 +126,11 @@ def test_response_error_codes(spark):
     assert got == [("T", None), ("K", None), ("J", None), (None, 0), ("K", 2), ("T", None), ("K", None)]
     events = sorted((r.lookup_key, r.pos, r.id_event, r.postponed) for r in responses.response_events(df).collect())
     assert events == [("k4", 0, "1", "no"), ("k4", 1, "2", None)]
+
+
+def test_strict_dates_fail_loudly(spark, tables):
+    _write(spark, tables.root, "raw_listings", [_raw(1, "Reds - Blues"), _raw(2, "Reds - Blues", date="TBC")])
+    fresh = TableSet(spark, tables.root)
+    assert normalize.normalize_listings(fresh).count() == 4
+    with pytest.raises(Exception, match="unparseable listing date: TBC"):
+        normalize.normalize_listings(fresh, strict_dates=True).collect()
