@@ -93,19 +93,34 @@ class SnapshotFeed:
         _store_batch(batch, f"{self.state}/raw", batch_id)
         if not days:
             return
+        before = self._bounds()
         _note_days(self.tables.spark, f"{self.state}/days", days, batch_id)
         raw = self.raw(days)
         write_snapshot_days(normalize_listings(self.tables, raw), f"{self.state}/snapshots", days)
         if self.with_changes:
-            self._update_changes(days)
+            self._update_changes(days, before)
 
-    def _update_changes(self, days: list[dt.date]) -> None:
-        """Recompute the change sets of the touched days and the two days after each."""
+    def _bounds(self) -> tuple[dt.date | None, dt.date | None]:
+        """First and last snapshot day the feed has seen (from the small table of noted days)."""
         seen = read_or_empty(self.tables.spark, f"{self.state}/days", DAYS)
-        bounds = seen.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-        first, last = bounds[0], bounds[1]
-        run_dates = sorted({d + dt.timedelta(days=k) for d in days for k in range(HISTORY_DAYS)
-                            if first <= d + dt.timedelta(days=k) <= last})
+        row = seen.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        return row[0], row[1]
+
+    def _update_changes(self, days: list[dt.date], before: tuple[dt.date | None, dt.date | None]) -> None:
+        """Recompute the change sets of the touched days, the two days after each, and new days in range.
+
+        Run dates cover the days from the first to the last seen; when a batch
+        widens that range, run dates that just entered it are computed too,
+        even if no rows arrived for them.
+        """
+        first, last = self._bounds()
+        run_dates = {d + dt.timedelta(days=k) for d in days for k in range(HISTORY_DAYS)}
+        old_first, old_last = before
+        span = (last - first).days + 1
+        for day in (first + dt.timedelta(days=k) for k in range(span)):
+            if old_first is None or day < old_first or day > old_last:
+                run_dates.add(day)
+        run_dates = sorted(d for d in run_dates if first <= d <= last)
         if not run_dates:
             return
         history = self.history().where(F.col("snapshot_date").between(

@@ -47,3 +47,23 @@ def test_extraction_feed_replaces_earlier_copies(spark, sf_dir, scratch_dir):
     feed.run(source, max_files_per_trigger=3)
     assert _rows(feed.listings()) == _rows(pages.extract_listings(tables))
     assert all(isinstance(d, dt.date) for d in fetch_days)
+
+
+def test_snapshot_feed_covers_days_without_rows(spark, sf_dir, scratch_dir):
+    from airtime.plans import changes
+
+    tables = TableSet(spark, sf_dir)
+    raw = tables.read("raw_listings")
+    days = sorted(r[0] for r in raw.select("snapshot_date").distinct().collect())
+    # Two days never arrive, so their run dates have history but no rows of their own.
+    gap = days[3:5]
+    kept = raw.where(~F.col("snapshot_date").isin(gap))
+    source = os.path.join(scratch_dir, "arrivals")
+    kept.where(F.col("snapshot_date") <= days[2]).coalesce(1).write.parquet(f"{source}/a")
+    feed = SnapshotFeed(tables, os.path.join(scratch_dir, "state"), with_changes=True)
+    feed.run(source)
+    kept.where(F.col("snapshot_date") > days[2]).coalesce(1).write.parquet(f"{source}/b")
+    feed.run(source)
+    history = tables.snapshots.unionByName(normalize.normalize_listings(tables, kept))
+    expected = changes.backfill_changes(history).where(F.col("run_date").between(days[0], days[-1]))
+    assert _rows(feed.changes()) == _rows(expected)
