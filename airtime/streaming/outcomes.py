@@ -1,10 +1,10 @@
 """Reconciliation run day after day, each run seeing the broadcasts earlier runs attached.
 
 Progress lives in a store folder: ``broadcasts_added/run_date=D`` holds the
-pairs run D attached and ``outcomes/run_date=D`` its outcome rows.  The
-outcomes partition is written after the broadcasts and marks the day
-complete; a restarted runner resumes at the first run date without it, and
-recomputes from there with the broadcasts earlier days stored.
+pairs run D attached, ``outcomes/run_date=D`` its outcome rows and
+``completed/run_date=D`` a marker written last.  A restarted runner resumes
+at the first run date without a marker, and recomputes from there with the
+broadcasts earlier days stored.
 
 Several consecutive pending days are computed in one job (a pair is added at
 its first candidate row over run date and run order, unless attached
@@ -33,8 +33,18 @@ OUTCOMES = schemas.StructType([
 ])
 
 
+COMPLETED = schemas.StructType([schemas.StructField("done", schemas.BooleanType()),
+                                schemas.StructField("run_date", schemas.DateType())])
+
+
 def completed_run_dates(spark, store: str) -> set[dt.date]:
-    return set(days_of(read_or_empty(spark, f"{store}/outcomes", OUTCOMES), "run_date"))
+    """Run dates whose outcomes are stored (one marker row each, so a day without outcomes counts too)."""
+    return set(days_of(read_or_empty(spark, f"{store}/completed", COMPLETED), "run_date"))
+
+
+def _mark_completed(spark, store: str, days: list[dt.date]) -> None:
+    spark.createDataFrame([(True, d) for d in days], COMPLETED).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{store}/completed")
 
 
 def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.date,
@@ -63,5 +73,6 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
         per_day = outcomes.groupBy("run_date").agg(F.count_if(F.col("outcome") == "added").alias("added")).collect()
         apply_broadcasts(outcomes, store, chunk, present=[r.run_date for r in per_day if r.added > 0])
         overwrite_days(outcomes, f"{store}/outcomes", "run_date", chunk, present=[r.run_date for r in per_day])
+        _mark_completed(spark, store, chunk)
     stored = read_or_empty(spark, f"{store}/outcomes", OUTCOMES)
     return stored.where(F.col("run_date").between(F.lit(first), F.lit(last))).select(*schemas.OUTCOME_COLUMNS)

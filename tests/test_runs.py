@@ -50,8 +50,9 @@ def test_day_by_day_runs_resume_and_match_one_job(spark, sf_dir, scratch_dir):
     tables = TableSet(spark, sf_dir)
     first, last = dt.date(2026, 2, 11), dt.date(2026, 2, 20)
     run_reconcile_days(tables, scratch_dir, first, last, stop_after=3)
-    partial = read_or_empty(spark, os.path.join(scratch_dir, "outcomes"), schemas.SNAPSHOTS)
-    assert partial.select("run_date").distinct().count() == 3
+    from airtime.streaming.outcomes import completed_run_dates
+
+    assert completed_run_dates(spark, scratch_dir) == {first + dt.timedelta(days=k) for k in range(3)}
     resumed = run_reconcile_days(tables, scratch_dir, first, last)
     assert _rows(resumed) == _rows(reconcile.reconcile_run_dates(tables, first, last))
     pairs = resumed.where(F.col("outcome") == "added").groupBy("id_event", "channel").count()
