@@ -278,3 +278,12 @@ def token_digests(spark: SparkSession, root: str, vocabulary_path: str = "byte_b
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
     )
+
+
+def encode_and_verify(docs: DataFrame, vocabulary_path: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
+    """``docs`` with ``ids`` in place of ``text``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
+    vocabulary = load_vocabulary(vocabulary_path)
+    text = F.coalesce("text", F.lit(""))
+    tokens = encode_documents(docs.withColumn("round_trip", F.xxhash64(text.cast("binary"))), vocabulary).drop("text")
+    return (decode_documents(tokens, vocabulary).withColumn("round_trip", F.col("round_trip") == F.xxhash64("decoded"))
+            .withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded"))
