@@ -13,6 +13,8 @@ from airtime.session import work_dir
 # Text handled at once inside a task.  A longer document is handled alone.
 CHUNK_CHARS = 1_500_000
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``<root>/<name>.parquet``, read by Spark so that any store it knows will do."""
@@ -31,9 +33,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage in a way that outlives lost executors: later steps read files
     that every machine sees, and nothing before them is computed again.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    # What the table was made from is not needed again, so its shuffle files go at once.
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_CHARS) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,7 @@ def recompress(sequence: Sequence, rounds: int = ROUNDS) -> Symbols:
     return symbols
 
 
-def shared_symbol(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_symbol(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each window's anchor: of the symbols that its words alone decide, the one with the smallest name.
 
     A window inside a long run, or one that decides no symbol, is its own anchor.
@@ -141,7 +141,7 @@ def shared_symbol(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarra
     anchor = np.where(found, symbols.begin[chosen], len(sequence.codes) + start)
     first = np.where(found, symbols.first[chosen], start)
     last = np.where(found, symbols.last[chosen], start + width)
-    return anchor, StretchHashes(sequence.codes).of(first, last)
+    return anchor, first, last
 
 
 def dedupe_word_sequences(docs: DataFrame, width: int = WIDTH) -> DataFrame:

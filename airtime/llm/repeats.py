@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.llm.documents import id_and_text, stored, text_chunks
-from airtime.llm.rolling import StretchHashes
+from airtime.llm.rolling import StretchHashes, mix
 
 PACKED = "bucket int, kind int, n int, data binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("n", pa.int32()), ("data", pa.binary())])
@@ -38,7 +38,7 @@ BUCKETS_PER_TASK = 4
 CHUNK_BYTES = 1_500_000
 
 COVERED, OPEN = 0, 1
-HASH48 = np.uint64((1 << 48) - 1)
+HASH48, BYTE = np.uint64((1 << 48) - 1), np.uint64(255)
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,15 @@ class Sequence:
 class Rule:
     """How to read texts as tokens, and how windows choose anchors.
 
-    ``anchors(codes, lengths, width)`` gives for each position the place of the
-    anchor of the window that starts there, and the anchor's name.  Both may
-    depend only on the tokens inside the window.
+    ``anchors(sequence, width)`` gives for each position the anchor of the window
+    that starts there: a number that tells neighbouring anchors apart, and the
+    stretch of tokens, inside the window, that names it.  All of it may depend
+    only on the tokens inside the window.
     """
 
     width: int
     tokens: Callable[[list[bytes]], Sequence]
-    anchors: Callable[[Sequence, int], tuple[np.ndarray, np.ndarray]]
+    anchors: Callable[[Sequence, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def pack(columns: list[tuple[np.ndarray, int]]) -> bytes:
@@ -86,18 +87,22 @@ def unpack(data: bytes, n: int, widths: list[int]) -> list[np.ndarray]:
         full = np.zeros((n, 8), np.uint8)
         full[:, :size] = planes.T
         values = full.view("<i8").ravel()
-        columns.append(np.cumsum(values) if width < 0 else values)
+        if width < 0:
+            # Differences wrap around at the column's width.
+            values = np.cumsum(values) & ((1 << 8 * size) - 1 if size < 8 else -1)
+        columns.append(values)
         at += size * n
     return columns
 
 
-def deal(keys: np.ndarray, buckets: int, kind: int, columns: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
-    """Packed rows, one for each bucket that ``keys`` fall into."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+def deal(keys: np.ndarray, chosen: np.ndarray, buckets: int, kind: int, columns: list[np.ndarray],
+         widths: list[int]) -> pa.RecordBatch:
+    """Packed rows with the chosen entries, one for each bucket that their ``keys`` fall into."""
+    bucket = (keys[chosen].astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     ends = [*cuts[1:].tolist(), len(order)] if len(cuts) else []
-    columns = [(values[order], width) for values, width in columns]
+    columns = [(values[chosen][order], width) for values, width in zip(columns, widths, strict=False)]
     data = [pack([(values[a:b], width) for values, width in columns]) for a, b in zip(cuts.tolist(), ends, strict=True)]
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[order][cuts], pa.int32()), pa.array(np.full(len(cuts), kind), pa.int32()),
@@ -111,22 +116,23 @@ def gathered(batches: Iterable[pa.RecordBatch], widths: list[int]) -> list[np.nd
     return [np.concatenate(column) for column in zip(*parts, strict=True)] or [np.zeros(0, np.int64) for _ in widths]
 
 
-# Anchor name, block hash, doc_id, mark of the text, first window, number of windows.
-BLOCKS = [6, 6, -8, 2, 4, 4]
-# doc_id, mark, first window, number of windows.
-RANGES = [-8, 2, 4, 4]
-# Hashes of a window's halves, doc_id, mark, window.
-WINDOWS = [6, 6, -8, 2, 4]
+# doc_id, mark of the text, first window, number of windows, anchor name.
+RANGES = [-8, 2, 4, 4, 6]
+# The same, then block hash, hashes of the tokens to the left and to the right, where the anchor's stretch
+# begins after the first window, and its length.
+BLOCKS = [*RANGES, 6, 1, 1, 1, 1]
+# doc_id, mark, window, anchor name, window hash.
+WINDOWS = [-8, 2, -4, -6, 6]
 
 
-def blocks_of(sequence: Sequence, rule: Rule) -> tuple[np.ndarray, ...]:
-    """Blocks as (name, hash, document, first window within it, number of windows)."""
+def blocks_of(sequence: Sequence, rule: Rule) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The document of each block, and its columns from ``BLOCKS`` after the mark."""
     width, lengths = rule.width, sequence.lengths
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     if total < width:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    anchor, name = rule.anchors(sequence, width)
+        return np.zeros(0, np.int64), [np.zeros(0, np.int64)] * (len(BLOCKS) - 2)
+    anchor, left, right = rule.anchors(sequence, width)
     document = np.repeat(np.arange(len(lengths)), lengths)[:len(anchor)]
     whole = np.arange(len(anchor)) + width <= ends[document]
     new = np.ones(len(anchor), bool)
@@ -135,8 +141,19 @@ def blocks_of(sequence: Sequence, rule: Rule) -> tuple[np.ndarray, ...]:
     # A block ends before the next one or before the first window that does not fit its document.
     breaks = np.flatnonzero(new | ~whole)
     after = np.append(breaks, len(anchor))[np.searchsorted(breaks, first, side="right")]
-    hashes = StretchHashes(sequence.codes).of(first, after - 1 + width)
-    return name[first] & HASH48, hashes & HASH48, document[first], first - (ends - lengths)[document[first]], after - first
+    hashes = StretchHashes(sequence.codes)
+    document, left, right = document[first], left[first], right[first]
+    begin, end = (ends - lengths)[document], ends[document]
+    reach = side_reach(width, right - left)
+    return document, [
+        first - begin, after - first, hashes.of(left, right) & HASH48, hashes.of(first, after - 1 + width) & HASH48,
+        hashes.of(np.maximum(left - reach, begin), right) & BYTE, hashes.of(left, np.minimum(right + reach, end)) & BYTE,
+        left - first, right - left]
+
+
+def side_reach(width: int, stretch: np.ndarray) -> np.ndarray:
+    """A window around a stretch goes so far beyond it on one side at least."""
+    return (width - stretch + 1) // 2
 
 
 def smallest_owner(keys: list[np.ndarray], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,46 +175,52 @@ def spread_blocks(docs: DataFrame, rule: Rule, buckets: int) -> DataFrame:
                 ids = chunk.column("doc_id").to_numpy()
                 marks = chunk.column("mark").to_numpy()
                 texts = [text.encode() for text in chunk.column("text").to_pylist()]
-                name, block, document, start, count = blocks_of(rule.tokens(texts), rule)
-                owner = ids[document]
+                document, columns = blocks_of(rule.tokens(texts), rule)
+                owner, name, block = ids[document], columns[2], columns[3]
                 order, _, least = smallest_owner([name, block], owner)
                 settled = np.zeros(len(order), bool)
                 settled[order] = owner[order] > least
-                entries = [owner, marks[document], start, count]
-                for kind, keys, chosen, columns, widths in (
-                        (COVERED, owner.astype(np.uint64), settled, entries, RANGES),
-                        (OPEN, name.astype(np.uint64), ~settled, [name, block, *entries], BLOCKS)):
-                    yield deal(keys[chosen], buckets, kind,
-                               [(c[chosen], w) for c, w in zip(columns, widths, strict=True)])
+                columns = [owner, marks[document], *columns]
+                yield deal(owner, settled, buckets, COVERED, columns, RANGES)
+                yield deal(name, ~settled, buckets, OPEN, columns, BLOCKS)
 
     return docs.mapInArrow(run, PACKED)
 
 
-def block_verdicts(blocks: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+def block_verdicts(columns: list[np.ndarray], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Which blocks an earlier document covers, and which must be compared window by window."""
-    name, block, owner, mark, start, count = blocks
     # Names that occur once are most of all.
-    order = np.argsort(name)
-    same = np.diff(name[order]) == 0
+    order = np.argsort(columns[4])
+    same = np.diff(columns[4][order]) == 0
     again = np.zeros(len(order), bool)
     again[1:] |= same
     again[:-1] |= same
-    name, block, owner, mark, start, count = (c[order[again]] for c in (name, block, owner, mark, start, count))
-    order, new, least = smallest_owner([name, block], owner)
-    name, owner, mark, start, count = (c[order] for c in (name, owner, mark, start, count))
-    covered = owner > least
-    # Blocks left over are open if their name has another block, and more than one document.
-    group = np.cumsum(np.diff(name, prepend=-1) != 0) - 1
-    variants = np.bincount(group, weights=new) if len(group) else np.zeros(0)
-    heads = np.flatnonzero(np.diff(group, prepend=-1))
-    several = (np.maximum.reduceat(owner, heads) > np.minimum.reduceat(owner, heads)) if len(heads) else np.zeros(0, bool)
-    unsure = ~covered & (variants[group] > 1) & several[group]
-    for kind, chosen in ((COVERED, covered), (OPEN, unsure)):
-        columns = [(c[chosen], w) for c, w in zip((owner, mark, start, count), RANGES, strict=True)]
-        yield deal(owner[chosen].astype(np.uint64), buckets, kind, columns)
-
-
-def compare_blocks(dealt: DataFrame, buckets: int) -> DataFrame:
+    columns = [c[order[again]] for c in columns]
+    order, _, least = smallest_owner([columns[4], columns[5]], columns[0])
+    columns = [c[order] for c in columns]
+    covered = columns[0] > least
+    yield deal(columns[0], covered, buckets, COVERED, columns, RANGES)
+
+    # Two blocks share a window only if they agree for some way to the left of their anchor, or to the right.
+    owner, mark, start, count, name, _, left, right, lead, stretch = (c[~covered] for c in columns)
+    on_left, on_right = shared([name, left], owner), shared([name, right], owner)
+    anchor, reach = start + lead, side_reach(width, stretch)
+    low = np.where(on_left, start, np.maximum(start, anchor - reach + 1))
+    high = np.where(on_right, start + count, np.minimum(start + count, anchor + stretch + reach - width))
+    unsure = (on_left | on_right) & (low < high)
+    yield deal(owner, unsure, buckets, OPEN, [owner, mark, low, high - low, name], RANGES)
+
+
+def shared(keys: list[np.ndarray], owner: np.ndarray) -> np.ndarray:
+    """Whether another document has an entry with the same keys."""
+    order, new, least = smallest_owner(keys, owner)
+    most = owner[order][np.append(np.flatnonzero(new)[1:], len(order)) - 1][np.cumsum(new) - 1] if len(order) else owner
+    found = np.zeros(len(order), bool)
+    found[order] = most > least
+    return found
+
+
+def compare_blocks(dealt: DataFrame, width: int, buckets: int) -> DataFrame:
     """Step 1b: compare blocks by name; ranges that were settled where they were found pass by."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,18 +229,18 @@ def compare_blocks(dealt: DataFrame, buckets: int) -> DataFrame:
             settled = batch.column("kind").to_numpy() == COVERED
             yield batch.filter(pa.array(settled))
             waiting.append(batch.filter(pa.array(~settled)))
-        yield from block_verdicts(gathered(waiting, BLOCKS), buckets)
+        yield from block_verdicts(gathered(waiting, BLOCKS), width, buckets)
 
     return dealt.mapInArrow(run, PACKED)
 
 
 def ranges_by_document(ranges: DataFrame, tasks: int) -> DataFrame:
-    """One row for each document with ranges of windows: ``doc_id``, ``mark``, ``firsts``, ``counts``."""
+    """One row for each document with ranges of windows: ``doc_id``, ``mark``, ``firsts``, ``counts``, ``names``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, mark, start, count = gathered(batches, RANGES)
-        order = np.lexsort((start, mark, owner))
-        owner, mark, start, count = (c[order] for c in (owner, mark, start, count))
+        columns = gathered(batches, RANGES)
+        order = np.lexsort((columns[2], columns[1], columns[0]))
+        owner, mark, start, count, name = (c[order] for c in columns)
         new = (np.diff(owner, prepend=-1) != 0) | (np.diff(mark, prepend=-1) != 0)
         if len(new):
             new[0] = True
@@ -228,11 +251,11 @@ def ranges_by_document(ranges: DataFrame, tasks: int) -> DataFrame:
             offsets = pa.array(np.append(part - begin, end - begin), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(owner[part]), pa.array(mark[part]),
-                 pa.ListArray.from_arrays(offsets, pa.array(start[begin:end])),
-                 pa.ListArray.from_arrays(offsets, pa.array(count[begin:end]))], ["doc_id", "mark", "firsts", "counts"])
+                 *(pa.ListArray.from_arrays(offsets, pa.array(c[begin:end])) for c in (start, count, name))],
+                ["doc_id", "mark", "firsts", "counts", "names"])
 
     return ranges.repartition(tasks, "bucket").mapInArrow(
-        run, "doc_id long, mark long, firsts array<long>, counts array<long>")
+        run, "doc_id long, mark long, firsts array<long>, counts array<long>, names array<long>")
 
 
 def expand(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -241,25 +264,24 @@ def expand(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def spread_windows(docs: DataFrame, rule: Rule, buckets: int) -> DataFrame:
-    """Step 2a: the windows still open, named by the hashes of their two halves."""
+    """Step 2a: the windows still open, dealt out by the name of their anchor."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = rule.width // 2
         for batch in batches:
             for chunk in text_chunks(batch, "text", CHUNK_BYTES):
                 sequence = rule.tokens([text.encode() for text in chunk.column("text").to_pylist()])
-                hashes = StretchHashes(sequence.codes)
-                firsts, counts = chunk.column("firsts"), chunk.column("counts")
-                document = np.repeat(np.arange(chunk.num_rows), np.diff(firsts.offsets.to_numpy()))
+                firsts, counts, names = (chunk.column(c) for c in ("firsts", "counts", "names"))
                 counts = counts.flatten().to_numpy()
-                window = expand(firsts.flatten().to_numpy(), counts)
-                document = np.repeat(document, counts)
+                document = np.repeat(np.repeat(np.arange(chunk.num_rows), np.diff(firsts.offsets.to_numpy())), counts)
+                window, name = expand(firsts.flatten().to_numpy(), counts), np.repeat(names.flatten().to_numpy(), counts)
                 at = window + (np.cumsum(sequence.lengths) - sequence.lengths)[document]
-                left = hashes.of(at, at + half) & HASH48
-                right = hashes.of(at + half, at + rule.width) & HASH48
+                half = at + rule.width // 2
+                hashes = StretchHashes(sequence.codes)
+                # The pair of names of the window's halves.
+                pair = mix(hashes.of(at, half) * np.uint64(3) + hashes.of(half, at + rule.width)) & HASH48
                 ids, marks = chunk.column("doc_id").to_numpy(), chunk.column("mark").to_numpy()
-                columns = (left, right, ids[document], marks[document], window)
-                yield deal(left, buckets, OPEN, list(zip(columns, WINDOWS, strict=True)))
+                yield deal(name, np.ones(len(name), bool), buckets, OPEN,
+                           [ids[document], marks[document], window, name, pair], WINDOWS)
 
     return docs.mapInArrow(run, PACKED)
 
@@ -268,11 +290,11 @@ def compare_windows(windows: DataFrame, buckets: int) -> DataFrame:
     """Step 2b: the open windows that an earlier document has too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right, owner, mark, start = gathered(batches, WINDOWS)
-        order, _, least = smallest_owner([left, right], owner)
-        chosen = order[owner[order] > least]
-        columns = [(c[chosen], w) for c, w in zip((owner, mark, start, np.ones_like(start)), RANGES, strict=True)]
-        yield deal(owner[chosen].astype(np.uint64), buckets, COVERED, columns)
+        owner, mark, start, name, pair = gathered(batches, WINDOWS)
+        order, _, least = smallest_owner([name, pair], owner)
+        covered = np.zeros(len(order), bool)
+        covered[order] = owner[order] > least
+        yield deal(owner, covered, buckets, COVERED, [owner, mark, start, np.ones_like(start), name * 0], RANGES)
 
     return windows.mapInArrow(run, PACKED)
 
@@ -291,12 +313,12 @@ def covered_windows(docs: DataFrame, rule: Rule) -> DataFrame:
     known = marked.where(F.col("doc_id").isNotNull())
 
     blocks = spread_blocks(known, rule, buckets).repartition(tasks, "bucket")
-    ranges = stored(compare_blocks(blocks, buckets), "block-ranges")
+    ranges = stored(compare_blocks(blocks, rule.width, buckets), "block-ranges")
     unsure = known.join(ranges_by_document(ranges.where(F.col("kind") == OPEN), tasks), ["doc_id", "mark"])
     windows = spread_windows(unsure, rule, buckets).repartition(tasks, "bucket")
     found = stored(compare_windows(windows, buckets), "window-ranges")
     covered = ranges_by_document(ranges.where(F.col("kind") == COVERED).unionByName(found), tasks)
-    return marked.join(covered, ["doc_id", "mark"], "left").drop("mark")
+    return marked.join(covered.drop("names"), ["doc_id", "mark"], "left").drop("mark")
 
 
 def removed_tokens(firsts: np.ndarray, counts: np.ndarray, width: int, length: int) -> np.ndarray:

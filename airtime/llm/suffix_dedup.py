@@ -39,7 +39,7 @@ def prefix_names(codes: np.ndarray, doublings: int) -> np.ndarray:
     return names
 
 
-def smallest_name(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarray]:
+def smallest_name(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each window's anchor: where the smallest 16-byte name inside it stands first."""
     names = prefix_names(sequence.codes, DOUBLINGS)
     places = np.uint64((1 << 28) - 1)
@@ -50,7 +50,7 @@ def smallest_name(sequence: Sequence, width: int) -> tuple[np.ndarray, np.ndarra
         least = np.minimum(least[:-step], least[step:])
         reach += step
     anchor = (least & places).astype(np.int64)
-    return anchor, names[anchor]
+    return anchor, anchor, anchor + (1 << DOUBLINGS)
 
 
 def dedupe_substrings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
