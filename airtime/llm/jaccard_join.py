@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,11 @@ RECALL = 0.9999
 PLACES = 64
 SPLITS = [3, 2]
 # Buckets up to this size are compared by brute force.
-SMALL = 100
+SMALL = 200
 # Sketches estimate with an error of about 0.05, so candidates may look this much less alike.
 SLACK = 0.15
+# Texts of a large bucket that are set apart resemble the drawn text at least so much.
+APART = 0.7
 # Texts in one side of a tile of exact comparisons.
 TILE = 400
 
@@ -133,17 +136,12 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         drawn = large.where(F.col("text_id") == F.col("drawn")).select("path", F.col("sketch").alias("model"))
         seen = stored(large.join(drawn, "path").select("path", "text_id", "sketch", "drawn",
                                                        alike("sketch", "model").alias("alike")), "path-models")
-        apart = (1 + SIMILARITY) / 2
-        links.append(seen.where((F.col("alike") >= apart - (1 - SIMILARITY) - SLACK) & (F.col("text_id") != F.col("drawn")))
+        links.append(seen.where((F.col("alike") >= APART - (1 - SIMILARITY) - SLACK) & (F.col("text_id") != F.col("drawn")))
                      .select(F.col("drawn").alias("a"), F.col("text_id").alias("b")))
         depth += 1
-        nodes = split(seen.where(F.col("alike") < apart).select("path", "text_id", "sketch"), depth)
-    for bucket in buckets:
-        links.append(compare_buckets(bucket))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found.distinct()
+        nodes = split(seen.where(F.col("alike") < APART).select("path", "text_id", "sketch"), depth)
+    links.append(compare_buckets(reduce(DataFrame.union, buckets)))
+    return reduce(DataFrame.union, links).distinct()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -313,10 +313,11 @@ def covered_windows(docs: DataFrame, rule: Rule) -> DataFrame:
     known = marked.where(F.col("doc_id").isNotNull())
 
     blocks = spread_blocks(known, rule, buckets).repartition(tasks, "bucket")
-    ranges = stored(compare_blocks(blocks, rule.width, buckets), "block-ranges")
+    # What comes back is little, so one bucket for each task keeps the packed rows from being tiny.
+    ranges = stored(compare_blocks(blocks, rule.width, tasks), "block-ranges")
     unsure = known.join(ranges_by_document(ranges.where(F.col("kind") == OPEN), tasks), ["doc_id", "mark"])
     windows = spread_windows(unsure, rule, buckets).repartition(tasks, "bucket")
-    found = stored(compare_windows(windows, buckets), "window-ranges")
+    found = stored(compare_windows(windows, tasks), "window-ranges")
     covered = ranges_by_document(ranges.where(F.col("kind") == COVERED).unionByName(found), tasks)
     return marked.join(covered.drop("names"), ["doc_id", "mark"], "left").drop("mark")
 
