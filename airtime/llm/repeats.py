@@ -166,7 +166,7 @@ def smallest_owner(keys: list[np.ndarray], owner: np.ndarray) -> tuple[np.ndarra
     return order, new, owner[order][starts][np.cumsum(new) - 1] if len(order) else owner
 
 
-def spread_blocks(docs: DataFrame, rule: Rule, buckets: int) -> DataFrame:
+def spread_blocks(docs: DataFrame, rule: Rule, buckets: int, tasks: int) -> DataFrame:
     """Step 1a: the blocks of all documents, dealt out by anchor name."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,7 @@ def spread_blocks(docs: DataFrame, rule: Rule, buckets: int) -> DataFrame:
                 settled = np.zeros(len(order), bool)
                 settled[order] = owner[order] > least
                 columns = [owner, marks[document], *columns]
-                yield deal(owner, settled, buckets, COVERED, columns, RANGES)
+                yield deal(owner, settled, tasks, COVERED, columns, RANGES)
                 yield deal(name, ~settled, buckets, OPEN, columns, BLOCKS)
 
     return docs.mapInArrow(run, PACKED)
@@ -308,12 +308,12 @@ def covered_windows(docs: DataFrame, rule: Rule) -> DataFrame:
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges are few, so for them one bucket a task keeps the packed rows from being tiny.
     buckets = tasks * BUCKETS_PER_TASK
     marked = id_and_text(docs).withColumn("mark", F.pmod(F.xxhash64("text"), F.lit(1 << 16)))
     known = marked.where(F.col("doc_id").isNotNull())
 
-    blocks = spread_blocks(known, rule, buckets).repartition(tasks, "bucket")
-    # What comes back is little, so one bucket for each task keeps the packed rows from being tiny.
+    blocks = spread_blocks(known, rule, buckets, tasks).repartition(tasks, "bucket")
     ranges = stored(compare_blocks(blocks, rule.width, tasks), "block-ranges")
     unsure = known.join(ranges_by_document(ranges.where(F.col("kind") == OPEN), tasks), ["doc_id", "mark"])
     windows = spread_windows(unsure, rule, buckets).repartition(tasks, "bucket")
