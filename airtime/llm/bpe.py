@@ -39,9 +39,9 @@ MARK = "\x01"
 UNEVEN_SPACES = f"[{SPACES}] |^ | $|^$|{MARK}"
 
 # Pieces a task remembers before it starts afresh: bounds its memory, not its result.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 # Text encoded at once: the more, the fewer lookups of repeated pieces.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 # Pieces that go to the library in one string.
 GROUP = 256
 
