@@ -9,12 +9,27 @@ JSON, ``K`` for a missing key, ``T`` for a null or non-array ``event``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def parsed(body: Column | str) -> Column:
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a variant; null unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  A
+    text that also parses inside an object and inside an array, with something
+    behind it, has nothing to ignore.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    inside_object = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit(',"end":1}')))
+    inside_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(inside_object.isNotNull() & inside_array.isNotNull(), F.try_parse_json(body))
+
+
+def parsed_body(rows: DataFrame, column: str = "body") -> Column:
+    """The JSON of a text column, in a session that lets objects repeat a key (the last one counts)."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return parsed(column)
 
 
 def event_value(doc: Column) -> Column:

@@ -28,14 +28,14 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def response_events(responses: DataFrame) -> DataFrame:
     """One row per element of each response's ``event`` array."""
-    doc = R.parsed("body")
+    doc = R.parsed_body(responses)
     rows = responses.select("lookup_key", "fetched_at", F.posexplode(R.event_array(doc)).alias("pos", "e"))
     return rows.select("lookup_key", "fetched_at", F.col("pos").cast("int").alias("pos"),
                        R.element_id(F.col("e")).alias("id_event"), R.element_postponed(F.col("e")).alias("postponed"))
 
 
 def lookup_errors(responses: DataFrame) -> DataFrame:
-    doc = R.parsed("body")
+    doc = R.parsed_body(responses)
     bad_element = F.exists(R.event_array(doc), R.element_is_bad)
     code = F.coalesce(R.body_error(doc), F.when(bad_element, "K"))
     return responses.select("lookup_key", "fetched_at", code.alias("error_code"),
@@ -62,7 +62,7 @@ def reconcile_from_responses(changes: DataFrame, responses: DataFrame, broadcast
     keyed = changes.select(*CHANGE_COLUMNS).withColumn("__key", lookup_key("comp", "date", "ht", "at"))
     latest = latest_responses(responses).select(F.col("lookup_key").alias("__key"), "body")
     joined = keyed.join(latest, "__key", "left")
-    doc = R.parsed("body")
+    doc = R.parsed_body(joined)
     null = F.lit(None).cast("string")
     items = R.items(doc)
     first_bad = F.array_min(F.transform(F.filter(items, lambda x: x["bad"]), lambda x: x["pos"]))

@@ -93,16 +93,22 @@ class SnapshotFeed:
         _store_batch(batch, f"{self.state}/raw", batch_id)
         if not days:
             return
-        before = self._bounds()
+        before = self._bounds(batch_id)
         _note_days(self.tables.spark, f"{self.state}/days", days, batch_id)
         raw = self.raw(days)
         write_snapshot_days(normalize_listings(self.tables, raw), f"{self.state}/snapshots", days)
         if self.with_changes:
             self._update_changes(days, before)
 
-    def _bounds(self) -> tuple[dt.date | None, dt.date | None]:
-        """First and last snapshot day the feed has seen (from the small table of noted days)."""
+    def _bounds(self, before_batch: int | None = None) -> tuple[dt.date | None, dt.date | None]:
+        """First and last snapshot day the feed has seen (from the small table of noted days).
+
+        With ``before_batch``, only earlier batches count: a batch that is run
+        again after a stop finds its own days noted, but has yet to write what follows from them.
+        """
         seen = read_or_empty(self.tables.spark, f"{self.state}/days", DAYS)
+        if before_batch is not None:
+            seen = seen.where(F.col(BATCH_COLUMN) < before_batch)
         row = seen.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
         return row[0], row[1]
 
