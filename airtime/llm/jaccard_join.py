@@ -40,7 +40,7 @@ RECALL = 0.9999
 PLACES = 64
 SPLITS = [3, 2]
 # Buckets up to this size are compared by brute force.
-SMALL = 200
+SMALL = 500
 # Sketches estimate with an error of about 0.05, so candidates may look this much less alike.
 SLACK = 0.15
 # Texts of a large bucket that are set apart resemble the drawn text at least so much.
