@@ -137,9 +137,9 @@ def test_near_duplicates(spark, docs, nothing):
 def test_large_groups_of_near_copies(spark):
     rng = random.Random(3)
     base = sentence(rng, 200).split()
-    texts = [" ".join([*base[:i % 190], f"new{i}", *base[i % 190 + 1:]]) for i in range(450)]
+    texts = [" ".join([*base[:i % 190], f"new{i}", *base[i % 190 + 1:]]) for i in range(700)]
     found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 449)}
+    assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 699)}
 
 
 def test_repeated_lines(spark, docs, nothing):
