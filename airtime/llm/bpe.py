@@ -145,7 +145,7 @@ class PieceEncoder:
         """One list of ids for each text (nulls count as empty)."""
         pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = pieces.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.number) + len(distinct) > REMEMBERED_PIECES:
             self._forget()
         find = self.number.get
