@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from airtime.llm.documents import id_and_text, read_table, text_chunks
@@ -98,7 +98,6 @@ def load_vocabulary(path: str) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(vocabulary: str) -> Tokenizer:
     if vocabulary.lstrip().startswith("{"):
         tokenizer = Tokenizer.from_str(vocabulary)
@@ -130,7 +129,7 @@ class PieceEncoder:
     """Encodes Arrow arrays of texts; remembers the ids of each piece it has met."""
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(_tokenizer(vocabulary).to_str())
+        self.tokenizer = _tokenizer(vocabulary)
         # Pieces arrive spelled out and cut, with a tab (never a spelled byte) between the parts.
         self.tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\t")
         self.chars = dict(enumerate(byte_characters()))
@@ -260,6 +259,31 @@ def decode_documents(tokens: DataFrame, vocabulary: str, to: str = "decoded") ->
     return tokens.mapInArrow(run, schema)
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, the bytes they stand for, in place of ``text``; ``round_trip`` compares the two.
+
+    Both ways run in one worker, which needs less memory than a worker for each.
+    A null text counts as empty; columns already named like the new ones are replaced.
+    """
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType()),
+             StructField("round_trip", BooleanType())]
+    docs = docs.drop(*(field.name for field in added))
+    kept = [field for field in docs.schema if field.name != "text"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = piece_encoder(vocabulary), token_table(vocabulary)
+        for batch in batches:
+            for chunk in text_chunks(batch, "text", CHUNK_BYTES):
+                texts = pc.fill_null(chunk.column("text"), "").cast(pa.binary())
+                ids = encoder.encode(chunk.column("text"))
+                decoded = table.decode(ids).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*(chunk.column(field.name) for field in kept), ids, decoded, pc.equal(texts, decoded)],
+                    [field.name for field in [*kept, *added]])
+
+    return docs.mapInArrow(run, StructType([*kept, *added]))
+
+
 def token_digests(spark: SparkSession, root: str, vocabulary_path: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Encode every document, decode it again, and return digests of both.
 
@@ -268,22 +292,17 @@ def token_digests(spark: SparkSession, root: str, vocabulary_path: str = "byte_b
     which says whether those bytes are the text.
     """
     vocabulary = load_vocabulary(vocabulary_path)
-    docs = id_and_text(read_table(spark, root, "documents"))
-    tokens = encode_documents(docs.withColumn("digest", F.sha2("text", 256)), vocabulary).drop("text")
-    decoded = decode_documents(tokens, vocabulary)
+    decoded = encode_and_decode(id_and_text(read_table(spark, root, "documents")), vocabulary)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
+        "round_trip",
     )
 
 
 def encode_and_verify(docs: DataFrame, vocabulary_path: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """``docs`` with ``ids`` in place of ``text``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
-    vocabulary = load_vocabulary(vocabulary_path)
-    text = F.coalesce("text", F.lit(""))
-    tokens = encode_documents(docs.withColumn("round_trip", F.xxhash64(text.cast("binary"))), vocabulary).drop("text")
-    return (decode_documents(tokens, vocabulary).withColumn("round_trip", F.col("round_trip") == F.xxhash64("decoded"))
-            .withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded"))
+    tokens = encode_and_decode(docs, load_vocabulary(vocabulary_path)).drop("decoded")
+    return tokens.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -203,7 +203,10 @@ def test_token_ids_match_the_rank_rule(docs, nothing):
     for row in bpe.decode_documents(tokens, vocabulary).collect():
         assert row.ids == plain.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
+    for row in bpe.encode_and_decode(docs, vocabulary).collect():
+        assert row.round_trip and row.ids == plain.encode_ordinary(bytes(row.decoded).decode())
     assert bpe.encode_documents(nothing, vocabulary).count() == 0
+    assert bpe.encode_and_decode(nothing, vocabulary).count() == 0
 
 
 def test_token_file(spark, docs, nothing, scratch_dir):
