@@ -18,8 +18,14 @@ def added_message(ht: str = "ht", at: str = "at", channel: str = "channel") -> C
     return F.concat(F.lit("*** "), F.col(ht), F.lit(" vs "), F.col(at), F.lit(" on "), F.col(channel), F.lit(" added."))
 
 
-def not_found_message(ht: str = "ht", at: str = "at", channel: str = "channel", code: str = "T") -> Column:
+def postponed_message(ht: str = "ht", at: str = "at") -> Column:
+    return F.concat(F.lit("*** "), F.col(ht), F.lit(" vs "), F.col(at), F.lit(" is postponed. ***"))
+
+
+def not_found_message(ht: str = "ht", at: str = "at", channel: str = "channel", code: Column | None = None) -> Column:
+    """``code`` is the error code of each row, ``T`` unless given."""
+    code = F.lit("T") if code is None else code
     return F.concat(
         F.lit("*** "), F.col(ht), F.lit(" vs "), F.col(at), F.lit(" on "), F.col(channel),
-        F.lit(f" cannot be found. Error Code: {code} ***"),
+        F.lit(" cannot be found. Error Code: "), code, F.lit(" ***"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.plans import aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store
-from airtime.session import work_dir
+from airtime.session import checkpoint_root, work_dir
 from airtime.sources.tables import TableSet
 from airtime.streaming import outcomes as outcome_runs
 
@@ -167,6 +167,12 @@ def approx_distinct_teams_per_channel(spark: SparkSession, root: str) -> DataFra
 
 
 # Catalog and broadcast reports.
+def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose match day moved between two loads of the catalog, with the near misses this explains."""
+    return catalog.catalog_drift(_tables(spark, root).catalog_loads, _tables(spark, root).event_catalog,
+                                 catalog_near_misses(spark, root))
+
+
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of each domain's current upcoming listings whose match is in the event catalog."""
     t = _tables(spark, root)
@@ -306,6 +312,14 @@ def reconcile_from_responses(spark: SparkSession, root: str) -> DataFrame:
     return responses.reconcile_from_stored_responses(_tables(spark, root))
 
 
+def lookup_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of reconciling against stored responses (added, postponed, failed with its code), also written to a log folder."""
+    checkpoint_root(spark)
+    rows = responses.lookup_audit_log(reconcile_from_responses(spark, root)).checkpoint()
+    responses.write_lookup_audit_log(rows, work_dir(spark, "lookup-audit"), changes.DEFAULT_RUN_DATE)
+    return rows
+
+
 # Guide pages.
 def guide_items(spark: SparkSession, root: str) -> DataFrame:
     """Elements after each guide page's date separators, with tokens, section date and cut flag."""

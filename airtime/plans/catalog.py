@@ -12,11 +12,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.plans.history import latest_upcoming
-from airtime.plans.reconcile import MATCH_KEY
+from airtime.plans.reconcile import CATALOG_NEAR_MISSES_SQL, MATCH_KEY
 
 TOP_CHANNELS = 5
 
 
+def catalog_drift(loads: DataFrame, catalog: DataFrame, near_misses: DataFrame) -> DataFrame:
+    """Events whose match day moved between two loads of the catalog, and the listings that missed the event for it.
+
+    An event stored twice in one load counts with its latest day; loads without
+    the event are passed over.  The window's groups hold one event's loads.
+    """
+    dated = loads.groupBy("id_event", "load_date").agg(F.max("date").alias("new_date"))
+    in_order = Window.partitionBy("id_event").orderBy("load_date")
+    moves = dated.select("id_event", F.lag("load_date").over(in_order).alias("from_load"), F.col("load_date").alias("to_load"),
+                         F.lag("new_date").over(in_order).alias("old_date"), "new_date").where("old_date <> new_date")
+    events = catalog.groupBy("id_event").agg(F.min(F.struct("comp", "ht", "at")).alias("event"))
+    missed = near_misses.groupBy("id_event", F.col("date").alias("old_date")).agg(F.count("*").alias("missed"))
+    out = moves.join(events, "id_event", "left").join(missed, ["id_event", "old_date"], "left")
+    return out.select("id_event", "event.comp", "event.ht", "event.at", "from_load", "to_load", "old_date", "new_date",
+                      F.coalesce("missed", F.lit(0)).cast("bigint").alias("missed_listings"))
+
+
 def catalog_coverage(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = latest_upcoming(snapshots)
     listings = rows.select("domain", "as_of", "date", "channel", "comp", "ht", "at").distinct()
@@ -163,3 +180,14 @@ SELECT m.id_event, m.channel, m.first_seen, e.date AS match_date, b.as_of,
 FROM missing m JOIN event_catalog e ON e.id_event = m.id_event, b
 WHERE e.date >= b.as_of
 """
+
+CATALOG_DRIFT_SQL = "WITH near AS (" + CATALOG_NEAR_MISSES_SQL + """),
+dated AS (SELECT id_event, load_date, max(date) AS date FROM catalog_loads GROUP BY id_event, load_date),
+moves AS (SELECT id_event, lag(load_date) OVER w AS from_load, load_date AS to_load, lag(date) OVER w AS old_date,
+                 date AS new_date
+          FROM dated WINDOW w AS (PARTITION BY id_event ORDER BY load_date)),
+events AS (SELECT id_event, min(struct_pack(comp, ht, "at")) AS e FROM event_catalog GROUP BY id_event)
+SELECT m.id_event, e.comp, e.ht, e."at", from_load, to_load, old_date, new_date,
+       (SELECT count(*) FROM near n WHERE n.id_event = m.id_event AND n.date = m.old_date) AS missed_listings
+FROM moves m LEFT JOIN events ON events.id_event = m.id_event WHERE old_date <> new_date
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airtime.plans.changes import HISTORY_DAYS, detect_changes
 from airtime.plans.normalize import RAW_COLUMNS, normalize_listings
-from airtime.plans.pages import extract_listings
+from airtime.plans.pages import extract_listings, pending_candidates
 from airtime.plans.reconcile import (
     DEFAULT_LOGGED_AT, apply_broadcasts, attached_before, outcome_counts, reconcile, write_audit_logs,
 )
@@ -73,13 +73,14 @@ def run_daily_refresh(tables: TableSet, store: str, run_date: dt.date = DAILY_RU
     spark = tables.spark
     raw, extracted = window_raw(tables, run_date)
     extracted = extracted.withColumn("loaded_at", F.lit(logged_at).cast("timestamp_ntz"))
-    overwrite_days(extracted, f"{store}/raw_listings", "snapshot_date", days_of(extracted, "snapshot_date"),
-                   [F.col("seq")])
+    # Every day read, also one that now gives no rows, replaces what the store held for it.
+    first, last = _window(run_date)
+    read = pending_candidates(tables, pages=tables.guide_pages.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))))
+    overwrite_days(extracted, f"{store}/raw_listings", "snapshot_date", days_of(read, "snapshot_date"), [F.col("seq")])
     raw_days = days_of(raw, "snapshot_date")
     _, fresh = window_snapshots(tables, run_date, raw)
     write_snapshot_days(fresh, f"{store}/snapshots", raw_days)
     # The days just written are read back rather than normalised a second time.
-    first, last = _window(run_date)
     written = read_or_empty(spark, f"{store}/snapshots", schemas.SNAPSHOTS).where(F.col("snapshot_date").isin(raw_days))
     stored = tables.snapshots.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))
                                     & ~F.col("snapshot_date").isin(raw_days))

@@ -55,14 +55,14 @@ def cross_domain_listings(tables: TableSet) -> DataFrame:
 def unrouted_competitions(tables: TableSet) -> DataFrame:
     """(sport, comp) pairs of sport listings whose competition no fitting domain accepts.
 
-    Raw rows are first counted per (sport, comp); only those few pairs meet the
-    domain list, whose size is bounded by the competition alias table.
+    Raw rows are first counted per (sport, comp).  Each of those few pairs then
+    looks through the list of domains, one value for each sport covered.
     """
     pairs = tables.raw_listings.where(F.col("sport").isNotNull() & F.col("comp").isNotNull()).groupBy(
         "sport", "comp").agg(F.count(F.lit(1)).alias("rows"))
     bound = tables.alias_rows("comp_aliases")
-    domains = broadcast_if_small(domain_patterns(tables.comp_aliases), bound)
-    fitting = pairs.join(domains, F.col("sport").contains(F.col("sport_pattern")), "inner")
+    domains = domain_patterns(tables.comp_aliases).select(F.collect_list(F.struct("domain", "sport_pattern"))).scalar()
+    fitting = pairs.select("*", F.inline(domains)).where(F.col("sport").contains(F.col("sport_pattern")))
     sources = tables.comp_aliases.select("domain", F.col("source").alias("comp")).distinct().withColumn(
         "__accepted", F.lit(True))
     checked = fitting.join(broadcast_if_small(sources, bound), ["domain", "comp"], "left")

@@ -167,8 +167,9 @@ def catalog_near_misses(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
     misses = outcomes.where((F.col("outcome") == "not_found") & F.col("comp").isNotNull())
     misses = misses.select("domain", "date", "channel", "comp", "ht", "at")
     events = catalog.select("comp", "ht", "at", "id_event", F.col("date").alias("catalog_date"))
-    near = misses.join(events, ["comp", "ht", "at"], "inner")
-    near = near.where(F.abs(F.date_diff("catalog_date", "date")) == 1)
+    # Each miss asks for the day before and the day after, so it never meets the pair's other games.
+    near_days = F.explode(F.array(F.date_sub("date", 1), F.date_add("date", 1)))
+    near = misses.withColumn("catalog_date", near_days).join(events, ["comp", "ht", "at", "catalog_date"], "inner")
     return near.select("domain", "date", "channel", "comp", "ht", "at", "id_event", "catalog_date")
 
 

@@ -12,12 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.functions import messages
 from airtime.functions import responses as R
 from airtime.functions.text import lookup_key
 from airtime.plans import sqlparts
 from airtime.plans.changes import DEFAULT_RUN_DATE, detect_changes
-from airtime.plans.reconcile import RUN_ORDER, attached_pairs
+from airtime.plans.reconcile import DEFAULT_LOGGED_AT, RUN_ORDER, attached_pairs
 from airtime.sources.schemas import CHANGE_COLUMNS, OUTCOME_COLUMNS
+from airtime.sources.store import overwrite_days
 from airtime.sources.tables import TableSet
 
 
@@ -60,7 +62,9 @@ def _result(pos, id_event, postponed, code, kind: str):
 def reconcile_from_responses(changes: DataFrame, responses: DataFrame, broadcasts: DataFrame) -> DataFrame:
     """Reconcile a change set using the latest stored lookup response of each listing."""
     keyed = changes.select(*CHANGE_COLUMNS).withColumn("__key", lookup_key("comp", "date", "ht", "at"))
-    latest = latest_responses(responses).select(F.col("lookup_key").alias("__key"), "body")
+    # Only bodies that answer one of the changes are worth a shuffle.
+    answering = responses.join(keyed.select(F.col("__key").alias("lookup_key")).distinct(), "lookup_key", "left_semi")
+    latest = latest_responses(answering).select(F.col("lookup_key").alias("__key"), "body")
     joined = keyed.join(latest, "__key", "left")
     doc = R.parsed_body(joined)
     null = F.lit(None).cast("string")
@@ -98,6 +102,25 @@ def reconcile_from_stored_responses(tables: TableSet, run_date: dt.date = DEFAUL
     return reconcile_from_responses(detect_changes(tables.snapshots, run_date), tables.responses, tables.broadcasts)
 
 
+def lookup_audit_log(outcomes: DataFrame, logged_at: dt.datetime = DEFAULT_LOGGED_AT) -> DataFrame:
+    """Audit rows of a run over stored responses: pairs added, matches postponed, and lookups that failed, with their code."""
+    failed = F.col("outcome").isin("error", "not_found")
+    code = F.when(failed, F.coalesce("error_code", F.lit("T")))
+    message = (F.when(failed, messages.not_found_message(code=code))
+               .when(F.col("outcome") == "postponed", messages.postponed_message())
+               .otherwise(messages.added_message()))
+    return outcomes.where(F.col("outcome") != "present").select(
+        F.when(failed, "error").otherwise(F.col("outcome")).alias("kind"), code.alias("code"),
+        messages.logged(logged_at).alias("logged"), message.alias("message"))
+
+
+def write_lookup_audit_log(rows: DataFrame, store: str, run_date: dt.date) -> None:
+    """Add the run's rows to ``added_log`` and ``error_log`` below ``store``; a rerun replaces its own rows only."""
+    for kind in ("added", "error"):
+        log = rows.where(F.col("kind") == kind).select("logged", "message", F.lit(run_date).alias("run_date"))
+        overwrite_days(log, f"{store}/{kind}_log", "run_date", [run_date])
+
+
 # Every JSON function below reads ``jb``: the body when it is valid JSON, else the JSON literal null.
 _SAFE = "CASE WHEN json_valid({b}) THEN {b} ELSE 'null' END"
 
@@ -184,3 +207,13 @@ SELECT domain, snapshot_date, seq, date, time, sport, channel, comp, ht, "at", r
        error_code
 FROM numbered
 """
+
+LOOKUP_AUDIT_LOG_SQL = """
+SELECT CASE WHEN outcome IN ('error', 'not_found') THEN 'error' ELSE outcome END AS kind,
+       CASE WHEN outcome = 'not_found' THEN 'T' ELSE error_code END AS code, '2026-02-28 06:00:00' AS logged,
+       CASE outcome WHEN 'added' THEN '*** ' || ht || ' vs ' || "at" || ' on ' || channel || ' added.'
+                    WHEN 'postponed' THEN '*** ' || ht || ' vs ' || "at" || ' is postponed. ***'
+                    ELSE '*** ' || ht || ' vs ' || "at" || ' on ' || channel || ' cannot be found. Error Code: '
+                         || coalesce(error_code, 'T') || ' ***' END AS message
+FROM (""" + RECONCILE_FROM_RESPONSES_SQL + """) WHERE outcome <> 'present'
+"""

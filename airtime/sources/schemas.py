@@ -91,6 +91,8 @@ GUIDE_ITEMS = _schema(
     ("tokens", ArrayType(StringType())),
 )
 
+CATALOG_LOADS = StructType([StructField("load_date", DateType()), *EVENT_CATALOG.fields])
+
 TABLES = {
     "guide_pages": GUIDE_PAGES,
     "raw_listings": RAW_LISTINGS,
@@ -99,6 +101,7 @@ TABLES = {
     "comp_aliases": COMP_ALIASES,
     "team_aliases": TEAM_ALIASES,
     "event_catalog": EVENT_CATALOG,
+    "catalog_loads": CATALOG_LOADS,
     "broadcasts": BROADCASTS,
     "responses": RESPONSES,
 }

@@ -23,18 +23,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a missing path means so; a store that cannot be read must stop the job.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.date],
                    sort_by: list | None = None, present: Iterable[dt.date] | None = None) -> None:
     """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days).

@@ -18,6 +18,7 @@ SPREAD_KEYS = {
     "raw_listings": ["snapshot_date", "seq"],
     "snapshots": ["snapshot_date", "seq", "domain"],
     "event_catalog": ["id_event"],
+    "catalog_loads": ["id_event", "load_date"],
     "broadcasts": ["id_event", "channel"],
     "responses": ["lookup_key", "fetched_at"],
 }
@@ -92,6 +93,10 @@ class TableSet:
     def event_catalog(self) -> DataFrame:
         return self.read_spread("event_catalog")
 
+    @cached_property
+    def catalog_loads(self) -> DataFrame:
+        return self.read_spread("catalog_loads")
+
     @cached_property
     def broadcasts(self) -> DataFrame:
         return self.read_spread("broadcasts")

@@ -8,7 +8,8 @@ broadcasts earlier days stored.
 
 Several consecutive pending days are computed in one job (a pair is added at
 its first candidate row over run date and run order, unless attached
-before), then stored day by day.  ``days_per_job=1`` runs one day per job.
+before) and stored together, so a stop repeats that job's days.
+``days_per_job=1`` runs and stores one day per job.
 """
 
 from __future__ import annotations

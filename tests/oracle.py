@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "guide_pages", "raw_listings", "snapshots", "channel_aliases", "comp_aliases",
-    "team_aliases", "event_catalog", "broadcasts", "responses",
+    "team_aliases", "event_catalog", "catalog_loads", "broadcasts", "responses",
 ]
 
 

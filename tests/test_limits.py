@@ -55,3 +55,17 @@ def test_replayed_batch_keeps_days_without_rows(spark, sf_dir, scratch_dir, monk
     history = tables.snapshots.unionByName(normalize.normalize_listings(tables, kept))
     expected = changes.backfill_changes(history).where(F.col("run_date").between(days[0], days[-1]))
     assert sorted(map(repr, feed.changes().collect())) == sorted(map(repr, expected.select(feed.changes().columns).collect()))
+
+
+def test_audit_rows_carry_their_own_code(spark):
+    rows = [("added", None), ("present", None), ("postponed", None), ("not_found", None), ("error", "K"), ("error", "J")]
+    outcomes = spark.createDataFrame([("A", "B", "tv", *row) for row in rows],
+                                     "ht string, at string, channel string, outcome string, error_code string")
+    found = [(r.kind, r.code, r.message) for r in responses.lookup_audit_log(outcomes).collect()]
+    assert found == [
+        ("added", None, "*** A vs B on tv added."),
+        ("postponed", None, "*** A vs B is postponed. ***"),
+        ("error", "T", "*** A vs B on tv cannot be found. Error Code: T ***"),
+        ("error", "K", "*** A vs B on tv cannot be found. Error Code: K ***"),
+        ("error", "J", "*** A vs B on tv cannot be found. Error Code: J ***"),
+    ]
