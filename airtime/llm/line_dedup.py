@@ -1,8 +1,8 @@
 """Line deduplication: delete lines and runs of lines that stood earlier in the corpus.
 
 Lines become ids, and each document a sequence of them.  Positions are ranked
-by the lines that follow, over one line first, then over runs about twice as
-long in every round: a run's name is the pair of names of its two halves.
+by the lines that follow, over one line first, then over runs one line longer in
+every round: a run's name is made of the shorter run's name and the next line's.
 Positions with one name are an interval of the suffix array whose suffixes
 share at least that many lines.  Positions alone in their interval drop out, so
 later rounds see repeated text only.  Everything is a DataFrame operation.
@@ -10,14 +10,17 @@ later rounds see repeated text only.  Everything is a DataFrame operation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm.documents import read_table, stored
 
-# A repeated run goes from this many lines on, and a single line from this many characters on.
+# A repeated run goes from this many characters on in all its lines together: enough for "Cookie settings" or
+# "All rights reserved.", not for a word or two.  From this many lines on it goes however short they are.
+MIN_CHARS = 15
 MIN_LINES = 3
-LONG_LINE = 40
 
 
 def document_key(docs: DataFrame) -> F.Column:
@@ -26,13 +29,14 @@ def document_key(docs: DataFrame) -> F.Column:
 
 
 def line_positions(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank: its document, line number, place ``at`` among such lines, and name."""
+    """Each line that is not blank, as a run of one: its document, place ``at`` among such lines, line numbers,
+    name and length."""
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("words")))
     filled = F.filter(numbered, lambda x: F.trim(x["words"]) != "")
     return (docs.select(docs["doc_id"].cast("long").alias("doc_id"), document_key(docs).alias("document"), "text")
             .select("doc_id", "document", F.posexplode(filled).alias("at", "x"))
-            .select("doc_id", "document", "at", F.col("x.line").alias("line"), F.xxhash64("x.words").alias("name"),
-                    (F.length("x.words") >= LONG_LINE).alias("long")))
+            .select("doc_id", "document", "at", F.array("x.line").alias("lines"), F.xxhash64("x.words").alias("name"),
+                    F.length(F.trim("x.words")).alias("chars")))
 
 
 def repeated(positions: DataFrame) -> DataFrame:
@@ -51,23 +55,24 @@ def repeated(positions: DataFrame) -> DataFrame:
 def later_copies(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``document`` and ``line`` of every line to delete."""
     first = stored(repeated(stored(line_positions(docs), "lines")).dropDuplicates(["document", "at"]), "repeated-lines")
-    doomed = first.where("later and long").select("document", "line")
-    runs, length = first, 1
+    runs, length, doomed = first, 1, []
     while length < min_lines:
-        step = min(length, min_lines - length)
-        follower = runs.select("document", (F.col("at") - step).alias("at"), F.col("name").alias("next"))
-        pairs = (runs.drop("later").join(follower, ["document", "at"])
-                 .withColumn("name", F.xxhash64("name", "next")).drop("next"))
-        runs, length = stored(repeated(pairs), "repeated-runs"), length + step
-    covered = runs.where("later").select("document", F.explode(F.sequence("at", F.col("at") + length - 1)).alias("at"))
-    return doomed.union(covered.join(first, ["document", "at"]).select("document", "line")).distinct()
+        doomed.append(runs.where(F.col("later") & (F.col("chars") >= MIN_CHARS)))
+        follower = first.select("document", (F.col("at") - length).alias("at"), F.col("lines").alias("more_lines"),
+                                F.col("name").alias("next"), F.col("chars").alias("more_chars"))
+        longer = runs.join(follower, ["document", "at"]).select(
+            "doc_id", "document", "at", F.concat("lines", "more_lines").alias("lines"),
+            F.xxhash64("name", "next").alias("name"), (F.col("chars") + F.col("more_chars")).alias("chars"))
+        runs, length = stored(repeated(longer), "repeated-runs"), length + 1
+    doomed.append(runs.where("later"))
+    return reduce(DataFrame.union, (x.select("document", F.explode("lines").alias("line")) for x in doomed)).distinct()
 
 
 def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones, and with their number in ``removed_lines``.
 
-    Deleted are later copies of runs of ``min_lines`` lines and more, and of
-    single lines of at least ``LONG_LINE`` characters.  Earlier means a smaller
+    Deleted are later copies of runs, of one line or more, that have at least
+    ``MIN_CHARS`` characters or ``min_lines`` lines.  Earlier means a smaller
     ``doc_id``, or further up in the same document.  Blank lines stay, and do not
     break a run.  Null texts stay null; rows equal in id and text are treated
     as one document; other columns pass through.

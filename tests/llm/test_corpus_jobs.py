@@ -148,13 +148,21 @@ def test_repeated_lines(spark, docs, nothing):
             (4, None), (5, ""), (6, f"{long}\nnew\n{long}")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedupe_lines(table).collect()}
-    assert found == {1: (rows[0][1], 0), 2: ("intro\nshort\nother", 1), 3: ("x\ny", 3), 4: (None, 0), 5: ("", 0),
+    assert found == {1: (rows[0][1], 0), 2: ("intro\nother", 2), 3: ("x\ny", 3), 4: (None, 0), 5: ("", 0),
                      6: ("new", 2)}
     assert line_dedup.dedupe_lines(docs).columns == [*docs.columns, "removed_lines"]
     assert line_dedup.dedupe_lines(docs).count() == len(corpus())
     assert line_dedup.dedupe_lines(nothing).count() == 0
 
 
+def test_short_repeated_runs_go_by_their_total_length(spark):
+    rows = [(1, "All rights reserved.\nLes.\nnine char\n\nnine more\nx"), (2, "one\nAll rights reserved.\ntwo\nLes."),
+            (3, "nine char\nnine more\nthree"), (4, "nine more\nnine char\nLes.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedupe_lines(table).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("one\ntwo\nLes.", 1), 3: ("three", 2), 4: (rows[3][1], 0)}
+
+
 def test_benchmark_leaks(spark, docs, nothing):
     rng = random.Random(9)
     items = [(i, sentence(rng, 60)) for i in range(4)] + [(9, None), (10, "too short")]
