@@ -1,12 +1,13 @@
 """Near duplicates: all texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
 The join follows chosen paths.  All texts start together and are split by the
-tokens they share: each run picks a few places of a MinHash sketch, a random
-sample of the text's shingles, and texts go where their sampled shingle leads,
-one bucket for each.  Buckets still too large are split again on further
-places; small ones are compared by brute force.  Similar texts share most of
-their shingles and so travel together with high probability; runs are repeated
-until the chance to miss each other is below what the target recall allows.
+tokens they share: each path picks a place of a MinHash sketch, a random sample
+of the text's shingles, and texts go where their sampled shingle leads, one
+bucket for each.  Buckets still too large are split again on further places;
+small ones are compared by brute force.  Similar texts share most of their
+shingles and so travel together with high probability.  Paths fork more often
+than similar texts part, so the chance that two of them lose each other stays
+below what the target recall allows however deep the buckets go.
 
 Texts that are nearly all alike never split.  A large bucket therefore first
 sets apart what resembles a text drawn from it.
@@ -36,13 +37,13 @@ from airtime.operators.components import connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
-# Places of the sketch, and how many of them split a node at each depth (one from there on).
+# Places of the sketch.
 PLACES = 64
-SPLITS = [3, 2]
+# How often a path goes on as two.  Texts that agree in more than 1 / (1 + FORKS) of their places keep a path in common
+# at any depth; more forks than that needs would only multiply the texts of deep buckets.
+FORKS = 0.75
 # Buckets up to this size are compared by brute force.
 SMALL = 500
-# Sketches estimate with an error of about 0.05, so candidates may look this much less alike.
-SLACK = 0.15
 # Texts of a large bucket that are set apart resemble the drawn text at least so much.
 APART = 0.7
 # Texts in one side of a tile of exact comparisons.
@@ -104,25 +105,48 @@ def alike(a: str, b: str) -> Column:
     return same / PLACES
 
 
-def runs_needed() -> int:
-    """Runs until two texts at the threshold have parted in all of them with a chance below ``1 - RECALL``."""
-    parted = 1 - math.prod(1 - (1 - SIMILARITY) ** n for n in SPLITS)
-    return math.ceil(math.log(1 - RECALL) / math.log(parted))
+def agreement() -> list[float]:
+    """How likely the sketches of two texts at the threshold agree in 0, 1, 2, ... places."""
+    return [math.comb(PLACES, k) * SIMILARITY**k * (1 - SIMILARITY) ** (PLACES - k) for k in range(PLACES + 1)]
 
 
-def split(nodes: DataFrame, depth: int, runs: int = 1) -> DataFrame:
+def least_alike() -> float:
+    """How alike the sketches of candidates are at least.  Half of the pairs that may be missed look less alike."""
+    below = np.cumsum(agreement())
+    return int(np.argmax(below > (1 - RECALL) / 2)) / PLACES
+
+
+def paths_needed() -> int:
+    """Paths to start with, so that the pairs missed, by their sketches or on their way, are below ``1 - RECALL``."""
+    alike = np.arange(PLACES + 1) / PLACES
+    parted = 1 - alike
+    # The chance that two texts part on a path and all its forks, to the depth where it no longer changes.
+    for _ in range(1000):
+        parted = 1 - alike + alike * ((1 - FORKS) * parted + FORKS * parted**2)
+    parted[alike < least_alike()] = 1
+    return next(n for n in range(1, PLACES + 1) if np.dot(agreement(), parted**n) <= 1 - RECALL)
+
+
+def split(nodes: DataFrame, depth: int) -> DataFrame:
     """Send each text of each node along its next paths."""
-    branches = runs * (SPLITS[depth] if depth < len(SPLITS) else 1)
+
+    def along(place: Column) -> Column:
+        return F.xxhash64("path", place, F.get("sketch", place))
+
+    if depth == 0:
+        return nodes.withColumn("path", F.explode(F.array(*(along(F.lit(place)) for place in range(paths_needed())))))
     # Which places split a node depends on its path, so deeper splits are independent of earlier ones.
-    place = [F.pmod(F.xxhash64("path", F.lit(depth), F.lit(b)), F.lit(PLACES)).cast("int") for b in range(branches)]
-    paths = F.array_distinct(F.array(*(F.xxhash64("path", p, F.get("sketch", p)) for p in place)))
-    return nodes.withColumn("path", F.explode(paths))
+    one, step, chance = (F.pmod(F.xxhash64("path", F.lit(depth), F.lit(i)), F.lit(n)).cast("int")
+                         for i, n in enumerate((PLACES, PLACES - 1, 1000)))
+    other = F.pmod(one + step + 1, F.lit(PLACES))
+    forked = F.when(chance < int(FORKS * 1000), F.array(along(one), along(other))).otherwise(F.array(along(one)))
+    return nodes.withColumn("path", F.explode(forked))
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that hold together all texts which may be similar."""
-    links, buckets, depth = [], [], 0
-    nodes = split(texts.select(F.lit(0).cast("long").alias("path"), "text_id", "sketch"), 0, runs_needed())
+    links, buckets, depth, least = [], [], 0, least_alike()
+    nodes = split(texts.select(F.lit(0).cast("long").alias("path"), "text_id", "sketch"), 0)
     while True:
         sizes = nodes.groupBy("path").agg(
             F.count("*").alias("size"), F.min(F.struct(F.xxhash64("text_id", F.lit(depth)), "text_id")).alias("drawn"))
@@ -136,12 +160,18 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         drawn = large.where(F.col("text_id") == F.col("drawn")).select("path", F.col("sketch").alias("model"))
         seen = stored(large.join(drawn, "path").select("path", "text_id", "sketch", "drawn",
                                                        alike("sketch", "model").alias("alike")), "path-models")
-        links.append(seen.where((F.col("alike") >= APART - (1 - SIMILARITY) - SLACK) & (F.col("text_id") != F.col("drawn")))
+        links.append(seen.where((F.col("alike") >= APART - (1 - least)) & (F.col("text_id") != F.col("drawn")))
                      .select(F.col("drawn").alias("a"), F.col("text_id").alias("b")))
         depth += 1
-        nodes = split(seen.where(F.col("alike") < APART).select("path", "text_id", "sketch"), depth)
+        # Stored, since both the sizes of the next buckets and their texts are read from it.
+        nodes = stored(split(seen.where(F.col("alike") < APART).select("path", "text_id", "sketch"), depth), "path-forks")
     links.append(compare_buckets(reduce(DataFrame.union, buckets)))
-    return reduce(DataFrame.union, links).distinct()
+    # A text found on several paths ties their roots together.  Many texts tie the same ones, so a chain from the text
+    # along its roots leaves about one link for each text.
+    tied = reduce(DataFrame.union, links).groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("roots"))
+    before = F.concat(F.array("b"), F.slice("roots", F.lit(1), F.size("roots") - 1))
+    chain = F.zip_with(before, "roots", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return tied.select(F.explode(chain).alias("link")).select("link.*").distinct()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -175,6 +205,7 @@ def roots(linked: np.ndarray) -> np.ndarray:
 
 def compare_buckets(nodes: DataFrame) -> DataFrame:
     """Brute force over the sketches of small buckets."""
+    least = least_alike()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
@@ -182,7 +213,7 @@ def compare_buckets(nodes: DataFrame) -> DataFrame:
             ids = bucket.column("text_id").to_numpy()
             sketches = np.stack(bucket.column("sketch").to_numpy())
             same = (sketches[:, None, :] == sketches[None, :, :]).mean(axis=2)
-            root = roots(same >= SIMILARITY - SLACK)
+            root = roots(same >= least)
             other = np.flatnonzero(root != np.arange(len(root)))
             a.append(ids[root[other]])
             b.append(ids[other])

@@ -142,6 +142,19 @@ def test_large_groups_of_near_copies(spark):
     assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 699)}
 
 
+def test_similar_texts_stay_together_in_deep_buckets(spark):
+    rng = np.random.default_rng(4)
+    # Made-up sketches of 600 pairs of texts, each alike in about 0.8 of its places.
+    one, other = rng.integers(0, 1 << 30, (2, 600, jaccard_join.PLACES))
+    other = np.where(rng.random(one.shape) < jaccard_join.SIMILARITY, one, other)
+    rows = [(0, pair, sketch.tolist()) for side in (one, other) for pair, sketch in enumerate(side)]
+    nodes = spark.createDataFrame(rows, "path long, pair long, sketch array<int>")
+    for depth in range(8):
+        both = jaccard_join.split(nodes, depth).groupBy("pair", "path").agg(F.collect_list("sketch").alias("both"))
+        nodes = both.where(F.size("both") == 2).select("path", "pair", F.explode("both").alias("sketch"))
+    assert nodes.select("pair").distinct().count() == 600
+
+
 def test_repeated_lines(spark, docs, nothing):
     long = "a line that is long enough to go by itself, wherever it stands"
     rows = [(1, f"{long}\nshort\nb\n\nc\nend"), (2, f"intro\n{long}\nshort\nother"), (3, "x\nshort\nb\nc\ny"),
