@@ -290,8 +290,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Columns: ``doc_id``; ``class_id``, the smallest ``doc_id`` of its group;
     ``n_links``, how many different texts are similar to its own; ``n_copies``,
     how many documents have the same shingles; ``document``, which tells apart
-    rows that share an id.  Groups hang together by links.  Null and empty texts
-    are copies of one another.
+    rows that share an id; ``component``, which tells apart groups even where ids
+    are missing or repeated.  Groups hang together by links.  Null and empty
+    texts are copies of one another.
     """
     sketches = stored(sketch_documents(docs), "sketches")
     texts = stored(sketches.groupBy("text_id").agg(
@@ -308,23 +309,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .withColumn("component", F.coalesce("component", "text_id")))
     first = classed.groupBy("component").agg(F.min("least").alias("class_id"))
     classed = stored(classed.join(first, "component").select(
-        "text_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"), "text-classes")
+        "text_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies", "component"), "text-classes")
     return sketches.select("doc_id", "document", "text_id").join(classed, "text_id").select(
-        "doc_id", "class_id", "n_links", "n_copies", "document")
+        "doc_id", "class_id", "n_links", "n_copies", "document", "component")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, root, "documents")).drop("document")
+    return near_duplicates(read_table(spark, root, "documents")).drop("document", "component")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id stay only where their whole group has none; of rows equal
-    in id and text, and of such rows without ids, one stays.
+    A row without an id stays only where its whole group has none.  Of rows equal
+    in id and text, one stays.
     """
-    found = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    chosen = stored(found.select("document").distinct(), "kept-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "document")
+    first = near_duplicates(docs).groupBy("component").agg(F.min(order).alias("first"))
+    chosen = stored(first.select("first.document"), "kept-documents")
     rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("document"))
-    return rows.join(chosen, "document", "left_semi").select("row.*")
+    return rows.join(chosen, "document", "left_semi").dropDuplicates(["document"]).select("row.*")

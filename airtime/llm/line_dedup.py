@@ -24,8 +24,11 @@ MIN_LINES = 3
 
 
 def document_key(docs: DataFrame) -> F.Column:
-    """Tells documents apart even where ids are missing or repeated; rows equal in id and text are one."""
-    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+    """Tells documents apart even where ids are missing or repeated.
+
+    Rows equal in id and text are one; a null text counts as empty.
+    """
+    return F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")))
 
 
 def line_positions(docs: DataFrame) -> DataFrame:

@@ -134,6 +134,17 @@ def test_near_duplicates(spark, docs, nothing):
     assert kept.count() == len({r.class_id for r in found.values()})
 
 
+def test_one_row_stays_of_each_group(spark):
+    rng = random.Random(8)
+    near, alone, first, second = (sentence(rng, 60) for _ in range(4))
+    # Made up for the test: near copies without ids, a row stored twice, an id used twice, and a null text.
+    rows = [(None, near), (None, f"{near} tail"), (None, alone), (3, first), (3, first), (3, second), (1, None), (2, "")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [(r.doc_id, r.text and r.text.removesuffix(" tail")) for r in kept]
+    assert len(found) == 5
+    assert set(found) == {(None, near), (None, alone), (3, first), (3, second), (1, None)}
+
+
 def test_large_groups_of_near_copies(spark):
     rng = random.Random(3)
     base = sentence(rng, 200).split()
