@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,16 @@ CUT = regex.compile(SPLIT_PATTERN)
 # Cutting before each single space is right unless one of these occurs.
 MARK = "\x01"
 UNEVEN_SPACES = f"[{SPACES}] |^ | $|^$|{MARK}"
-
-# Pieces a task remembers before it starts afresh: bounds its memory, not its result.
+# Two more places where no token can span.  Between a letter and the punctuation that ends its word (an apostrophe
+# may begin a contraction, so none may be near), and after a lone line break: only a space joins the word after it.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PUNCTUATION = r"!-&(-/:-@\[-`{-~"
+CLOSING = rf"([{LETTERS}])([{PUNCTUATION}]+)(\s|$)"
+LINE_START = f"([^{SPACES}])\n([^{SPACES}])"
+# Pieces that the split pattern leaves whole.
+PLAIN = re.compile(f" ?[{LETTERS}]+|[{PUNCTUATION}]+")
+
+# Pieces a task remembers before it forgets the older ones: bounds its memory, not its result.
 REMEMBERED_PIECES = 400_000
 # Text encoded at once: the more, the fewer lookups of repeated pieces.
 CHUNK_BYTES = 2_000_000
@@ -125,28 +134,32 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
 
 
-class PieceEncoder:
-    """Encodes Arrow arrays of texts; remembers the ids of each piece it has met."""
+class PieceMemory:
+    """Encodes Arrow arrays of texts; remembers the ids of each piece it has met.
 
-    def __init__(self, vocabulary: str):
-        self.tokenizer = _tokenizer(vocabulary)
-        # Pieces arrive spelled out and cut, with a tab (never a spelled byte) between the parts.
-        self.tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\t")
-        self.chars = dict(enumerate(byte_characters()))
-        self._forget()
+    Subclasses say how a text is cut and how new pieces become ids.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self) -> None:
         self.number: dict[str, int] = {}
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
+        """Each text's pieces."""
+        raise NotImplementedError
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each piece has."""
+        raise NotImplementedError
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids for each text (nulls count as empty)."""
-        pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
+        pieces = self.cut(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.number) + len(distinct) > REMEMBERED_PIECES:
-            self._forget()
+            self._forget_older()
         find = self.number.get
         numbers = np.array([find(piece, -1) for piece in distinct], np.int64)
         new = np.flatnonzero(numbers < 0)
@@ -158,11 +171,41 @@ class PieceEncoder:
         offsets = ends[pieces.offsets.to_numpy()].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(take_runs(self.ids, self.starts[at], lengths)))
 
-    @staticmethod
-    def _pieces(texts: pa.Array) -> pa.LargeListArray:
-        """Each text's pieces; white space stays at the head of the piece that follows it."""
+    def _forget_older(self) -> None:
+        """Drop the pieces met first, so that half of the room is free."""
+        first = max(0, len(self.number) - REMEMBERED_PIECES // 2)
+        if first:
+            begin = self.starts[first]
+            self.number = {piece: i for i, piece in enumerate(list(self.number)[first:])}
+            self.ids, self.starts, self.lengths = self.ids[begin:], self.starts[first:] - begin, self.lengths[first:]
+
+    def _learn(self, pieces: list[str]) -> None:
+        if not pieces:
+            return
+        ids, lengths = self.encode_pieces(pieces)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces)), strict=True))
+
+
+class PieceEncoder(PieceMemory):
+    """Byte-level BPE by a vocabulary file."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        self.tokenizer = _tokenizer(vocabulary)
+        # Pieces arrive spelled out and cut, with a tab (never a spelled byte) between the parts.
+        self.tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\t")
+        # No UTF-8 text holds the byte 255, so it can stand for the tab until all parts are spelled at once.
+        self.chars = dict(enumerate(byte_characters())) | {255: "\t"}
+
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
+        """White space stays at the head of the piece that follows it; closing punctuation is a piece of its own."""
         uneven = pc.match_substring_regex(texts, UNEVEN_SPACES)
-        marked = pc.replace_substring(texts, " ", MARK + " ")
+        marked = pc.replace_substring_regex(texts, CLOSING, f"\\1{MARK}\\2\\3")
+        marked = pc.replace_substring_regex(marked, LINE_START, f"\\1\n{MARK}\\2")
+        marked = pc.replace_substring(marked, " ", MARK + " ")
         pieces = pc.split_pattern(marked, MARK)
         if not pc.any(uneven).as_py():
             return pieces
@@ -170,26 +213,19 @@ class PieceEncoder:
                  for i, odd in enumerate(uneven.to_pylist())]
         return pa.array(lists, pa.large_list(pa.large_string()))
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Ids of new pieces: cut by the pattern, spelled byte by byte, merged by the library."""
-        if not pieces:
-            return
-        parts = [CUT.findall(piece) for piece in pieces]
-        # A tab inside a piece is spelled as a byte, so the parts are joined after spelling.
-        joined = ["\t".join(part.encode().decode("latin-1").translate(self.chars)
-                            for cut in parts[i:i + GROUP] for part in cut)
-                  for i in range(0, len(parts), GROUP)]
-        ids, lengths = [self.ids], []
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cut by the pattern, spelled byte by byte, merged by the library."""
+        plain = PLAIN.fullmatch
+        parts = [(piece,) if plain(piece) else CUT.findall(piece) for piece in pieces]
+        joined = ["\udcff".join(chain.from_iterable(parts[i:i + GROUP])).encode("utf-8", "surrogateescape")
+                  .decode("latin-1").translate(self.chars) for i in range(0, len(parts), GROUP)]
+        ids, lengths = [], []
         for at, coded in enumerate(self.tokenizer.encode_batch(joined, add_special_tokens=False)):
             words = np.array(coded.word_ids, np.int64)
             ends = np.cumsum([len(cut) for cut in parts[at * GROUP:(at + 1) * GROUP]])
             lengths.append(np.diff(np.searchsorted(words, ends), prepend=0))
             ids.append(np.array(coded.ids, np.int32))
-        new = np.concatenate(lengths)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(new) - new])
-        self.lengths = np.concatenate([self.lengths, new])
-        self.ids = np.concatenate(ids)
-        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces)), strict=True))
+        return np.concatenate(ids), np.concatenate(lengths)
 
 
 @lru_cache(maxsize=2)
