@@ -58,12 +58,13 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_C
         yield batch.slice(start)
 
 
-def map_chunks(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_chunks(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+               most: int = CHUNK_CHARS) -> DataFrame:
     """Apply ``work`` to Arrow batches of bounded text size."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch):
+            for chunk in text_chunks(batch, most=most):
                 out = work(chunk)
                 if out is not None:
                     yield out

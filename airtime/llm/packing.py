@@ -48,6 +48,7 @@ class WordEncoder(PieceMemory):
             pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def cut(self, texts: pa.Array) -> pa.LargeListArray:
+        # In this order, as ascii_lower misreads slices and a replacement returns a fresh array.
         return pc.ascii_split_whitespace(pc.ascii_lower(pc.replace_substring_regex(texts, CLOSING, r"\1 \2\3")))
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
