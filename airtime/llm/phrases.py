@@ -27,8 +27,8 @@ LONGEST = 5
 FEWEST_PLACES = 100
 TOP = 2000
 
-# Text indexed as one shard.
-SHARD_BYTES = 16_000_000
+# Text indexed as one shard.  Indexing takes about 25 times as much memory.
+SHARD_BYTES = 6_000_000
 
 BREAKS = r"[.,;:!?\n-\r]+"
 NO_LANGUAGE = "und"
