@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from airtime.llm.bpe import take_runs
 from airtime.llm.documents import map_chunks, read_table, stored
 
 LONGEST = 5
@@ -34,15 +35,19 @@ BREAKS = r"[.,;:!?\n-\r]+"
 NO_LANGUAGE = "und"
 
 INDEX = "following binary, words array<struct<lang:string,word:string,row:int,n:int>>"
-FOUND = "shard long, row int, n int, head long, tail long"
+SHARES = "bucket long, shard long, row binary, n binary, head binary, tail binary"
+PLACES = "shard long, row int, n int, head long, tail long"
+
+# An odd multiplier that spreads ids over the upper bits.
+MIX = np.int64(0x9E3779B97F4A7C1)
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the distinct keys in order."""
-    order = np.argsort(keys)
+    order = np.argsort(keys).astype(np.int32)
     ordered = keys[order]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0, dtype=np.int32)
     return ranks
 
 
@@ -56,13 +61,13 @@ def following_rows(words: np.ndarray) -> np.ndarray:
 
     Rows are the places in the order of the ``LONGEST`` words from there.
     """
-    ranks, width = words.astype(np.int64), 1
+    ranks, width = words, 1
     while width < LONGEST:
         step = min(width, LONGEST - width)
         # Windows of ``width`` words that start ``step`` later reach ``step`` words further.
-        ranks = _ranks(ranks * (int(ranks.max()) + 1) + _later(ranks, step))
+        ranks = _ranks(ranks.astype(np.int64) * (int(ranks.max()) + 1) + _later(ranks, step))
         width += step
-    places = np.argsort(ranks)
+    places = np.argsort(ranks).astype(np.int32)
     rows = np.empty(len(places), np.int32)
     rows[places] = np.arange(len(places), dtype=np.int32)
     return rows[(places + 1) % len(places)]
@@ -100,26 +105,44 @@ def index_shard(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         ["following", "words"])
 
 
-def extend_shard(phrases: pa.Table, index: pa.Table) -> pa.Table:
+def extend_shard(phrases: pa.Table, index: pa.Table, buckets: int) -> pa.Table:
     """Extend a shard's frequent phrases (``row``, ``n``, ``id``) by one word.
 
     Each phrase found is named by the two it consists of: ``head`` lacks its
-    last word and ``tail`` its first.
+    last word and ``tail`` its first.  The phrases are dealt out to buckets by
+    name; each bucket's share is one row of packed columns.
     """
     following = np.frombuffer(index.column("following")[0].as_py(), "<i4")
     row, n, names = (phrases.column(name).to_numpy().astype(np.int64) for name in ("row", "n", "id"))
-    own = np.full(len(following), -1)
-    own[np.repeat(row - (np.cumsum(n) - n), n) + np.arange(n.sum())] = np.repeat(np.arange(len(row)), n)
+    own = np.full(len(following), -1, np.int32)
+    own[take_runs(np.arange(len(own), dtype=np.int32), row, n)] = np.repeat(np.arange(len(row), dtype=np.int32), n)
     after = own[following]
-    rows = np.flatnonzero((own >= 0) & (after >= 0))
+    rows = np.flatnonzero((own >= 0) & (after >= 0)).astype(np.int32)
     head, tail = own[rows], after[rows]
-    changes = (np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0)
+    starts = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0))
+    n = np.diff(np.append(starts, len(rows))).astype(np.int32)
+    row, head, tail = rows[starts], names[head[starts]], names[tail[starts]]
+    bucket = ((head * MIX ^ tail) * MIX >> 33) % buckets
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    ends = np.append(first, len(order))[1:]
+    packed = {name: pa.array([values[order[i:j]].tobytes() for i, j in zip(first, ends, strict=True)], pa.binary())
+              for name, values in (("row", row), ("n", n), ("head", head), ("tail", tail))}
+    return pa.table({"bucket": pa.array(used, pa.int64()),
+                     "shard": pa.array(np.full(len(used), index.column("at")[0].as_py(), np.int64)), **packed})
+
+
+def frequent_places(parts: pa.Table, fewest: int) -> pa.Table:
+    """The places of one bucket's phrases that all shards together hold at least ``fewest`` times."""
+    row, n, head, tail = (np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
+                          for name, kind in (("row", "<i4"), ("n", "<i4"), ("head", "<i8"), ("tail", "<i8")))
+    shard = np.repeat(parts.column("shard").to_numpy(), [len(data) // 4 for data in parts.column("row").to_pylist()])
+    order = np.lexsort((tail, head))
+    changes = (np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0)
     starts = np.flatnonzero(changes)
-    return pa.table({
-        "shard": pa.array(np.full(len(starts), index.column("at")[0].as_py(), np.int64)),
-        "row": pa.array(rows[starts], pa.int32()), "n": pa.array(np.diff(np.append(starts, len(rows))), pa.int32()),
-        "head": names[head[starts]], "tail": names[tail[starts]],
-    })
+    totals = np.add.reduceat(n[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
+    kept = order[np.repeat(totals >= fewest, np.diff(np.append(starts, len(order))))]
+    return pa.table({"shard": shard[kept], "row": row[kept], "n": n[kept], "head": head[kept], "tail": tail[kept]})
 
 
 def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[DataFrame, list[DataFrame]]:
@@ -135,6 +158,8 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[Data
     # A column of its own, as the two sides that meet below both come from this table.
     index = indexed.select(F.col("shard").alias("at"), "following")
     words = indexed.select("shard", F.inline("words"))
+    # As many buckets as shards, so that a bucket is about as large as what one shard finds.
+    buckets = max(1, index.count())
     none = F.array().cast("array<bigint>")
     sums = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= fewest)
     found = stored(sums.select(
@@ -145,9 +170,11 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[Data
     places = words.join(found.select("id", "lang", F.col("phrase").alias("word")), ["lang", "word"])
     for length in range(2, LONGEST + 1):
         places = places.select("shard", "row", "n", "id")
-        grown = stored(places.groupBy("shard").cogroup(index.groupBy("at")).applyInArrow(extend_shard, FOUND),
+        shares = places.groupBy("shard").cogroup(index.groupBy("at")).applyInArrow(
+            lambda phrases, own: extend_shard(phrases, own, buckets), SHARES)
+        grown = stored(shares.groupBy("bucket").applyInArrow(lambda parts: frequent_places(parts, fewest), PLACES),
                        f"phrase-places-{length}")
-        sums = grown.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= fewest)
+        sums = grown.groupBy("head", "tail").agg(F.sum("n").alias("a"))
         head = found.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"),
                             F.array_append("heads", F.col("a")).alias("heads"))
         tail = found.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("end"),
