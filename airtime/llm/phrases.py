@@ -14,6 +14,8 @@ enumerates phrases that cannot matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,13 +37,35 @@ BREAKS = r"[.,;:!?\n-\r]+"
 NO_LANGUAGE = "und"
 
 INDEX = "following binary, words array<struct<lang:string,word:string,row:int,n:int>>"
-SHARES = "bucket long, shard long, row binary, n binary, head binary, tail binary"
-PLACES = "shard long, row int, n int, head long, tail long"
+SHARES = "bucket long, at long, row binary, n binary, head binary, tail binary"
+PLACES = "shard long, row binary, n binary, id binary, phrases array<struct<id:bigint,head:bigint,tail:bigint,a:bigint>>"
+PHRASE = pa.list_(pa.struct([(name, pa.int64()) for name in ("id", "head", "tail", "a")]))
 
 # An odd multiplier that spreads ids over the upper bits.
 MIX = np.int64(0x9E3779B97F4A7C1)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers as bytes that compress well: all lowest bytes first, then all second ones, and so on."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: Iterable[bytes], kind: str) -> np.ndarray:
+    """The integers of several packed strings, one after the other."""
+    size = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel() for part in data]
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def pack_shares(groups: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Deal rows out by group: the groups that occur, and each one's share of every column, packed."""
+    order = np.argsort(groups, kind="stable")
+    used, first = np.unique(groups[order], return_index=True)
+    ends = np.append(first, len(order))[1:]
+    return used, {name: pa.array([pack(part) for part in map(values[order].__getitem__, map(slice, first, ends))], pa.binary())
+                  for name, values in columns.items()}
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the distinct keys in order."""
     order = np.argsort(keys).astype(np.int32)
@@ -95,7 +119,8 @@ def index_shard(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     starts, counts, distinct = starts[known], counts[known], first[starts][known] - 1
     if not len(distinct):
         return None
-    following = following_rows(_ranks(keys)).astype("<i4").tobytes()
+    # Rows of one word lead to rows in ascending order, so the differences are small.
+    following = pack(np.diff(following_rows(_ranks(keys)), prepend=np.int32(0)))
     words = pa.StructArray.from_arrays(
         [languages.dictionary.take(pa.array(distinct // len(spelled))).cast(pa.string()),
          spelled.take(pa.array(distinct % len(spelled))).cast(pa.string()),
@@ -110,10 +135,11 @@ def extend_shard(phrases: pa.Table, index: pa.Table, buckets: int) -> pa.Table:
 
     Each phrase found is named by the two it consists of: ``head`` lacks its
     last word and ``tail`` its first.  The phrases are dealt out to buckets by
-    name; each bucket's share is one row of packed columns.
+    name, each bucket's share in one row.
     """
-    following = np.frombuffer(index.column("following")[0].as_py(), "<i4")
-    row, n, names = (phrases.column(name).to_numpy().astype(np.int64) for name in ("row", "n", "id"))
+    following = np.cumsum(unpack(index.column("following").to_pylist(), "<i4"), dtype=np.int32)
+    row, n, names = (unpack(phrases.column(name).to_pylist(), kind)
+                     for name, kind in (("row", "<i4"), ("n", "<i4"), ("id", "<i8")))
     own = np.full(len(following), -1, np.int32)
     own[take_runs(np.arange(len(own), dtype=np.int32), row, n)] = np.repeat(np.arange(len(row), dtype=np.int32), n)
     after = own[following]
@@ -121,28 +147,43 @@ def extend_shard(phrases: pa.Table, index: pa.Table, buckets: int) -> pa.Table:
     head, tail = own[rows], after[rows]
     starts = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0))
     n = np.diff(np.append(starts, len(rows))).astype(np.int32)
-    row, head, tail = rows[starts], names[head[starts]], names[tail[starts]]
-    bucket = ((head * MIX ^ tail) * MIX >> 33) % buckets
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    ends = np.append(first, len(order))[1:]
-    packed = {name: pa.array([values[order[i:j]].tobytes() for i, j in zip(first, ends, strict=True)], pa.binary())
-              for name, values in (("row", row), ("n", n), ("head", head), ("tail", tail))}
+    head, tail = names[head[starts]], names[tail[starts]]
+    used, shares = pack_shares(((head * MIX ^ tail) * MIX >> 33) % buckets,
+                               {"row": rows[starts], "n": n, "head": head, "tail": tail})
     return pa.table({"bucket": pa.array(used, pa.int64()),
-                     "shard": pa.array(np.full(len(used), index.column("at")[0].as_py(), np.int64)), **packed})
+                     "at": pa.array(np.full(len(used), index.column("at")[0].as_py(), np.int64)), **shares})
 
 
 def frequent_places(parts: pa.Table, fewest: int) -> pa.Table:
-    """The places of one bucket's phrases that all shards together hold at least ``fewest`` times."""
-    row, n, head, tail = (np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
+    """One bucket's phrases that all shards together hold at least ``fewest`` times.
+
+    They get an ``id``.  Their places go back in one row for each shard, and
+    the ``phrases`` themselves stand in a row without a shard.
+    """
+    row, n, head, tail = (unpack(parts.column(name).to_pylist(), kind)
                           for name, kind in (("row", "<i4"), ("n", "<i4"), ("head", "<i8"), ("tail", "<i8")))
-    shard = np.repeat(parts.column("shard").to_numpy(), [len(data) // 4 for data in parts.column("row").to_pylist()])
+    shard = np.repeat(parts.column("at").to_numpy(), pc.binary_length(parts.column("row")).to_numpy() // 4)
     order = np.lexsort((tail, head))
-    changes = (np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0)
-    starts = np.flatnonzero(changes)
+    starts = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
     totals = np.add.reduceat(n[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
-    kept = order[np.repeat(totals >= fewest, np.diff(np.append(starts, len(order))))]
-    return pa.table({"shard": shard[kept], "row": row[kept], "n": n[kept], "head": head[kept], "tail": tail[kept]})
+    enough = totals >= fewest
+    ids = (parts.column("bucket")[0].as_py() << 32) + np.cumsum(enough) - 1
+    sizes = np.diff(np.append(starts, len(order)))
+    kept, first = order[np.repeat(enough, sizes)], order[starts[enough]]
+    used, places = pack_shares(shard[kept], {"row": row[kept], "n": n[kept], "id": np.repeat(ids[enough], sizes[enough])})
+    found = pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in (
+        ids[enough], head[first], tail[first], totals[enough])], ["id", "head", "tail", "a"])
+    phrases = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
+    return pa.concat_tables([
+        pa.table({"shard": pa.array(used, pa.int64()), **places, "phrases": pa.nulls(len(used), PHRASE)}),
+        pa.table({"shard": pa.nulls(1, pa.int64()), **{name: pa.nulls(1, pa.binary()) for name in places},
+                  "phrases": phrases.cast(PHRASE)})])
+
+
+def pack_words(words: pa.Table) -> pa.Table:
+    """The frequent words of one shard as one row, like the places of longer phrases."""
+    columns = {name: pa.array([pack(words.column(name).to_numpy())], pa.binary()) for name in ("row", "n", "id")}
+    return pa.table({"shard": words.column("shard").slice(0, 1), **columns})
 
 
 def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[DataFrame, list[DataFrame]]:
@@ -167,23 +208,22 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[Data
         F.lit(None).cast("long").alias("tail"), "lang", F.col("word").alias("phrase"), "a",
         none.alias("heads"), none.alias("tails")), "phrases-1")
     levels = [found]
-    places = words.join(found.select("id", "lang", F.col("phrase").alias("word")), ["lang", "word"])
+    named = words.join(found.select("id", "lang", F.col("phrase").alias("word")), ["lang", "word"])
+    places = named.groupBy("shard").applyInArrow(pack_words, "shard long, row binary, n binary, id binary")
     for length in range(2, LONGEST + 1):
-        places = places.select("shard", "row", "n", "id")
         shares = places.groupBy("shard").cogroup(index.groupBy("at")).applyInArrow(
             lambda phrases, own: extend_shard(phrases, own, buckets), SHARES)
         grown = stored(shares.groupBy("bucket").applyInArrow(lambda parts: frequent_places(parts, fewest), PLACES),
                        f"phrase-places-{length}")
-        sums = grown.groupBy("head", "tail").agg(F.sum("n").alias("a"))
         head = found.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"),
                             F.array_append("heads", F.col("a")).alias("heads"))
         tail = found.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("end"),
                             F.array_append("tails", F.col("a")).alias("tails"))
-        found = stored(sums.join(head, "head").join(tail, "tail").select(
-            F.monotonically_increasing_id().alias("id"), "head", "tail", "lang",
+        found = stored(grown.select(F.inline("phrases")).join(head, "head").join(tail, "tail").select(
+            "id", "head", "tail", "lang",
             F.concat_ws(" ", "start", "end").alias("phrase"), "a", "heads", "tails"), f"phrases-{length}")
         levels.append(found)
-        places = grown.join(found.select("id", "head", "tail"), ["head", "tail"])
+        places = grown.where("shard is not null").select("shard", "row", "n", "id")
     return words.groupBy("lang").agg(F.sum("n").alias("n")), levels
 
 
