@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.plans import aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store
+from airtime.plans import (
+    aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store, suggestions,
+    versions,
+)
 from airtime.session import checkpoint_root, work_dir
 from airtime.sources.tables import TableSet
 from airtime.streaming import outcomes as outcome_runs
@@ -377,6 +380,36 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return daily.run_daily_refresh(_tables(spark, root), work_dir(spark, "daily_refresh"))
 
 
+def listing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of the snapshot history with the periods over which they stood unchanged, written as a table."""
+    return versions.write_listing_versions(_tables(spark, root).snapshots, work_dir(spark, "listing_versions"))
+
+
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical names for unresolved team names, from catalog events that fit the rest of the listing."""
+    return suggestions.alias_suggestions(_tables(spark, root))
+
+
+def competition_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Domains and competitions for printed competition names no domain accepts, from the events of the teams listed."""
+    return suggestions.competition_suggestions(_tables(spark, root))
+
+
+def reextraction_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored raw listings against a new extraction of their guide pages, per day and channel."""
+    return pages.reextraction_check(_tables(spark, root))
+
+
+def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """CSV exports of every normalised day, one for each domain, with the rows read back from them."""
+    return store.export_normalized_days(_tables(spark, root), work_dir(spark, "snapshot_files"))
+
+
+def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Daily runs for every guide day not yet processed, each building on what earlier runs stored."""
+    return daily.run_catch_up(_tables(spark, root), work_dir(spark, "catch_up"))
+
+
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Run dates reconciled in order, each run's broadcasts stored before the next, in a fresh store."""
     return outcome_runs.run_reconcile_days(_tables(spark, root), work_dir(spark, "stream_outcomes"),

@@ -125,6 +125,7 @@ def run_legacy_changes(tables: TableSet, store: str, domain: str = LEGACY_DOMAIN
                        run_date: dt.date = LEGACY_RUN_DATE) -> DataFrame:
     """Save the legacy change set as its own table (``run_date`` partitions), apart from any snapshot."""
     rows = legacy_changes(tables, domain, run_date).withColumn("run_date", F.lit(run_date))
-    overwrite_days(rows, f"{store}/legacy_changes", "run_date", [run_date])
+    overwrite_days(rows, f"{store}/legacy_changes", "run_date", [run_date],
+                   [F.col(c) for c in ("date", "comp", "ht", "at", "channel")])
     return read_or_empty(tables.spark, f"{store}/legacy_changes", rows.schema).where(
         F.col("run_date") == F.lit(run_date)).select(*LEGACY_COLUMNS)

@@ -24,7 +24,7 @@ from airtime.functions.text import lookup_key
 from airtime.plans import sqlparts
 from airtime.plans.changes import DEFAULT_RUN_DATE, backfill_changes, detect_changes
 from airtime.sources.schemas import BROADCASTS, CHANGE_COLUMNS, OUTCOME_COLUMNS, DateType, StructField, StructType
-from airtime.sources.store import overwrite_days, read_or_empty
+from airtime.sources.store import read_or_empty
 from airtime.sources.tables import TableSet
 
 MATCH_KEY = ["comp", "date", "ht", "at"]
@@ -123,40 +123,6 @@ def attached_before(spark, broadcasts: DataFrame, store: str, run_date: dt.date)
     return broadcasts.select("id_event", "channel").unionByName(earlier.select("id_event", "channel"))
 
 
-def apply_broadcasts(outcomes: DataFrame, store: str, run_dates: list[dt.date],
-                     present: list[dt.date] | None = None) -> None:
-    """Append the added pairs of runs ``run_dates`` to the store's broadcasts, one partition per run.
-
-    Stored rows are never rewritten; rerunning a day rewrites only its own
-    partition with the same pairs, so applying a run twice adds nothing.
-    ``present`` may name the run dates that added pairs, when the caller knows them.
-    """
-    pairs = outcomes.where(F.col("outcome") == "added").select("id_event", "channel", "run_date")
-    overwrite_days(pairs, f"{store}/broadcasts_added", "run_date", run_dates, present=present)
-
-
-def write_audit_logs(outcomes: DataFrame, store: str, run_date: dt.date,
-                     logged_at: dt.datetime = DEFAULT_LOGGED_AT, counts: dict[str, int] | None = None) -> None:
-    """Append the run's added and not-found audit rows (``added_log`` and ``error_log``, by run date).
-
-    ``counts`` may give the run's number of rows per outcome, when the caller knows them.
-    """
-    day = F.lit(run_date).alias("run_date")
-
-    def known(outcome: str) -> list[dt.date] | None:
-        return None if counts is None else ([run_date] if counts.get(outcome) else [])
-
-    overwrite_days(added_messages(outcomes, logged_at).select("*", day), f"{store}/added_log", "run_date", [run_date],
-                   present=known("added"))
-    overwrite_days(error_messages(outcomes, logged_at).select("*", day), f"{store}/error_log", "run_date", [run_date],
-                   present=known("not_found"))
-
-
-def outcome_counts(outcomes: DataFrame) -> dict[str, int]:
-    """Number of rows per outcome (a handful of values)."""
-    return {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
-
-
 def postponed_matches(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == "postponed").select(
         "domain", "date", "channel", "comp", "ht", "at", "id_event", "change")

@@ -118,7 +118,7 @@ def write_lookup_audit_log(rows: DataFrame, store: str, run_date: dt.date) -> No
     """Add the run's rows to ``added_log`` and ``error_log`` below ``store``; a rerun replaces its own rows only."""
     for kind in ("added", "error"):
         log = rows.where(F.col("kind") == kind).select("logged", "message", F.lit(run_date).alias("run_date"))
-        overwrite_days(log, f"{store}/{kind}_log", "run_date", [run_date])
+        overwrite_days(log, f"{store}/{kind}_log", "run_date", [run_date], [F.col("message")])
 
 
 # Every JSON function below reads ``jb``: the body when it is valid JSON, else the JSON literal null.

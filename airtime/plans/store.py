@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.operators.routing import domain_list
 from airtime.plans import sqlparts
 from airtime.plans.normalize import normalize_listings
 from airtime.plans.raw import raw_quarantine
 from airtime.sources import schemas
+from airtime.sources.csv_layout import export_snapshots
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
 
@@ -49,6 +51,24 @@ def load_snapshot_store(snapshots: DataFrame, store_path: str) -> None:
     write_snapshot_days(snapshots, store_path, days_of(snapshots, "snapshot_date"))
 
 
+def export_normalized_days(tables: TableSet, path: str) -> DataFrame:
+    """Export the normalised snapshot of every domain and raw day as CSV, empty ones too, and count the rows."""
+    days = tables.read("raw_listings").select("snapshot_date").where(F.col("snapshot_date").isNotNull()).distinct()
+    # The days of the calendar against the list of domains: one cell for each file, not for each listing.
+    domains = domain_list(tables.comp_aliases).agg(F.collect_list("domain").alias("domains")).scalar()
+    cells = days.select("snapshot_date", F.explode(domains).alias("domain"))
+    return export_snapshots(normalize_listings(tables), path, cells)
+
+
+SNAPSHOT_FILES_SQL = "WITH" + sqlparts.normalized_cte() + """
+SELECT d.domain, r.snapshot_date, d.domain || '/logs/scraped_' || strftime(r.snapshot_date, '%Y_%m_%d') || '_df.csv' AS file,
+       count(n.seq) AS listings
+FROM (SELECT DISTINCT domain FROM comp_aliases WHERE domain IS NOT NULL) d
+CROSS JOIN (SELECT DISTINCT snapshot_date FROM raw_listings WHERE snapshot_date IS NOT NULL) r
+LEFT JOIN normalized n ON n.domain = d.domain AND n.snapshot_date = r.snapshot_date
+GROUP BY d.domain, r.snapshot_date
+"""
+
 MERGED_SNAPSHOT_STORE_SQL = "WITH" + sqlparts.normalized_cte() + """
 SELECT domain, snapshot_date, seq, date, time, sport, channel, comp, ht, "at" FROM snapshots
 WHERE snapshot_date NOT IN (SELECT snapshot_date FROM raw_listings WHERE snapshot_date IS NOT NULL)

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 from pyspark.storagelevel import StorageLevel
 
@@ -30,42 +30,50 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.date],
-                   sort_by: list | None = None, present: Iterable[dt.date] | None = None) -> None:
+def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dt.date], sort_by: list) -> None:
     """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days).
 
-    Each task sorts its rows by day, then ``sort_by``, and writes one ordered
-    file per day it holds, so a day with many rows is written by many tasks
-    and nothing is shuffled for the write.  The rows are persisted for the
-    write, so finding which days are empty does not compute them twice;
-    a caller that already knows the days holding rows passes them as
-    ``present`` and skips that step.
+    Rows are dealt out by ranges of day and ``sort_by``, so a day's files read
+    in name order are sorted, a large day is written by many tasks, and the
+    number of files follows the size of the data.  The rows are persisted for
+    the write, so finding the days and the ranges does not compute them again.
     """
     days = sorted(set(days))
     if not days:
         return
-    order = [F.col(day_column)] + list(sort_by or [])
-
-    def write(rows: DataFrame) -> None:
-        (rows.sortWithinPartitions(*order).write.mode("overwrite")
+    order = [F.col(day_column), *sort_by]
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = set(days_of(df, day_column))
+        (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(path))
-
-    if present is not None:
-        present = set(present)
-        write(df)
-    else:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            present = set(days_of(df, day_column))
-            write(df)
-        finally:
-            df.unpersist()
-    empty = df.sparkSession.createDataFrame([], df.drop(day_column).schema)
+    finally:
+        df.unpersist()
     for day in days:
         if day not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{day_column}={day.isoformat()}")
+            overwrite_day(df.limit(0), path, day_column, day)
+
+
+def overwrite_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None:
+    """Replace the partition of one day with ``df``, which may be empty and is written as it lies."""
+    df.drop(day_column).write.mode("overwrite").parquet(f"{path}/{day_column}={day.isoformat()}")
 
 
 def days_of(df: DataFrame, day_column: str) -> list[dt.date]:
     """The distinct days in ``df`` (a short list: one value per day)."""
     return [r[0] for r in df.select(day_column).distinct().collect() if r[0] is not None]
+
+
+FINISHED = StructType([StructField("finished", BooleanType()), StructField("day", DateType())])
+
+
+def finished_days(spark: SparkSession, store: str, stage: str) -> set[dt.date]:
+    """The days a stage of a job has finished, by the ledger below ``store``."""
+    return set(days_of(read_or_empty(spark, f"{store}/finished/{stage}", FINISHED), "day"))
+
+
+def mark_finished(spark: SparkSession, store: str, stage: str, days: Iterable[dt.date]) -> None:
+    """Enter days in the ledger.  Call this last, when all that a stage writes for them is stored."""
+    entry = spark.range(0, 1, 1, 1).select(F.lit(True).alias("finished"))
+    for day in days:
+        overwrite_day(entry, f"{store}/finished/{stage}", "day", day)

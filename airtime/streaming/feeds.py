@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from airtime.plans.changes import HISTORY_DAYS, backfill_changes
 from airtime.plans.normalize import normalize_listings
 from airtime.plans.pages import extract_listings
-from airtime.plans.store import write_snapshot_days
+from airtime.plans.store import snapshot_order, write_snapshot_days
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -133,7 +133,7 @@ class SnapshotFeed:
             F.lit(run_dates[0] - dt.timedelta(days=HISTORY_DAYS - 1)), F.lit(run_dates[-1])))
         changes = backfill_changes(history, first_run=run_dates[0], last_run=run_dates[-1], last_day=run_dates[-1])
         changes = changes.where(F.col("run_date").isin(run_dates))
-        overwrite_days(changes, f"{self.state}/changes", "run_date", run_dates)
+        overwrite_days(changes, f"{self.state}/changes", "run_date", run_dates, snapshot_order())
 
     def history(self) -> DataFrame:
         """Stored snapshot history plus everything the feed has normalised."""

@@ -1,52 +1,14 @@
-"""Reconciliation run day after day, each run seeing the broadcasts earlier runs attached.
-
-Progress lives in a store folder: ``broadcasts_added/run_date=D`` holds the
-pairs run D attached, ``outcomes/run_date=D`` its outcome rows and
-``completed/run_date=D`` a marker written last.  A restarted runner resumes
-at the first run date without a marker, and recomputes from there with the
-broadcasts earlier days stored.
-
-Several consecutive pending days are computed in one job (a pair is added at
-its first candidate row over run date and run order, unless attached
-before) and stored together, so a stop repeats that job's days.
-``days_per_job=1`` runs and stores one day per job.
-"""
+"""Reconciliation run day after day over the stored snapshot history."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airtime.plans.reconcile import apply_broadcasts, attached_before, reconcile_run_dates
-from airtime.session import checkpoint_root
-from airtime.sources import schemas
-from airtime.sources.store import days_of, overwrite_days, read_or_empty
+from airtime.plans.runs import finished_runs, reconcile_in_order, stored_outcomes, unfinished
 from airtime.sources.tables import TableSet
 
-OUTCOMES = schemas.StructType([
-    schemas.StructField(c, t) for c, t in [
-        *[(f.name, f.dataType) for f in schemas.SNAPSHOTS.fields],
-        ("run_date", schemas.DateType()), ("change", schemas.StringType()),
-        ("id_event", schemas.StringType()), ("outcome", schemas.StringType()),
-    ]
-])
-
-
-COMPLETED = schemas.StructType([schemas.StructField("done", schemas.BooleanType()),
-                                schemas.StructField("run_date", schemas.DateType())])
-
-
-def completed_run_dates(spark, store: str) -> set[dt.date]:
-    """Run dates whose outcomes are stored (one marker row each, so a day without outcomes counts too)."""
-    return set(days_of(read_or_empty(spark, f"{store}/completed", COMPLETED), "run_date"))
-
-
-def _mark_completed(spark, store: str, days: list[dt.date]) -> None:
-    spark.createDataFrame([(True, d) for d in days], COMPLETED).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{store}/completed")
-
 
 def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.date,
                        stop_after: int | None = None, days_per_job: int = 7) -> DataFrame:
@@ -55,25 +17,7 @@ def run_reconcile_days(tables: TableSet, store: str, first: dt.date, last: dt.da
     ``stop_after`` ends the call after that many newly completed days (a
     planned stop); calling again resumes where it ended.
     """
-    spark = tables.spark
-    checkpoint_root(spark)
-    done = completed_run_dates(spark, store)
     days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
-    pending = [d for d in days if d not in done]
-    if pending:
-        # Everything after the first incomplete day is recomputed, so later days
-        # never rest on broadcasts that were not there when they ran.
-        pending = [d for d in days if d >= pending[0]]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    for i in range(0, len(pending), days_per_job):
-        chunk = pending[i:i + days_per_job]
-        attached = attached_before(spark, tables.broadcasts, store, chunk[0])
-        outcomes = reconcile_run_dates(tables, chunk[0], chunk[-1], attached).checkpoint(eager=True)
-        # One small aggregation tells which run dates have rows and which added pairs.
-        per_day = outcomes.groupBy("run_date").agg(F.count_if(F.col("outcome") == "added").alias("added")).collect()
-        apply_broadcasts(outcomes, store, chunk, present=[r.run_date for r in per_day if r.added > 0])
-        overwrite_days(outcomes, f"{store}/outcomes", "run_date", chunk, present=[r.run_date for r in per_day])
-        _mark_completed(spark, store, chunk)
-    stored = read_or_empty(spark, f"{store}/outcomes", OUTCOMES)
-    return stored.where(F.col("run_date").between(F.lit(first), F.lit(last))).select(*schemas.OUTCOME_COLUMNS)
+    pending = unfinished(finished_runs(tables.spark, store), days)[:stop_after]
+    reconcile_in_order(tables, tables.snapshots, store, pending, days_per_job=days_per_job)
+    return stored_outcomes(tables.spark, store, days)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators.ordering import number_rows
 from airtime.plans.changes import detect_changes
-from airtime.sources import csv_layout
+from airtime.sources import csv_layout, schemas
 
 
 def _put(path: str, text: str) -> None:
@@ -53,13 +54,36 @@ def test_snapshots_read_and_change_detection(spark, scratch_dir):
     assert sorted((r.ht, r.change) for r in changes) == [(" Reds FC", "vanished"), ("Greens", "vanished")]
 
 
-def test_export_round_trip(spark, scratch_dir):
-    _layout(scratch_dir)
-    snaps = csv_layout.read_snapshots(spark, scratch_dir)
-    out = os.path.join(scratch_dir, "export")
-    csv_layout.write_snapshots_csv(snaps, out)
-    back = spark.read.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(out)
-    assert sorted(r.ht for r in back.collect()) == [" Reds FC", " Reds FC", "Greens"]
+def test_export_of_every_domain_and_day(spark, scratch_dir, monkeypatch):
+    # Made up: text that CSV has to quote, and more rows than one part file may hold.
+    odd = [' "Reds", FC ', "back\\slash", 'line\nbreak "x"', "", None, "a,b", "Ünï"]
+    day, later = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    rows = [("Ice Sport", day, i, dt.date(2026, 1, 3 + i % 2), "7:00PM", "Ice Sport", "One", odd[i % 7], f"h{i}", odd[i % 6] or "x")
+            for i in range(25)]
+    snaps = spark.createDataFrame(rows, schemas.SNAPSHOTS)
+    cells = spark.createDataFrame([(name, d) for name in ("Ice Sport", "Am. Ball & Co") for d in (day, later)],
+                                  "domain string, snapshot_date date")
+    monkeypatch.setattr(csv_layout, "ROWS_PER_FILE", 10)
+    for _ in range(2):  # a rerun replaces the first exports
+        counts = {(r.domain, r.snapshot_date): (r.file, r.listings)
+                  for r in csv_layout.export_snapshots(snaps, scratch_dir, cells).collect()}
+    assert counts["Ice Sport", day] == ("Ice Sport/logs/scraped_2026_01_01_df.csv", 25)
+    assert sorted(n for _, n in counts.values()) == [0, 0, 0, 25]
+    found = []
+    for file, listings in counts.values():
+        parts = sorted(name for name in os.listdir(os.path.join(scratch_dir, file)) if name.endswith(".csv"))
+        assert len(parts) == (3 if listings else 1)
+        for part in parts:
+            with open(os.path.join(scratch_dir, file, part), encoding="utf-8", newline="") as lines:
+                header, *data = csv.reader(lines)
+            assert header == ["date", "time", "sport", "channel", "comp", "ht", "at"]
+            found += data
+    key = lambda row: (row[3], row[7] is None, row[7] or "", row[8])
+    assert found == [[r[3].isoformat(), *r[4:7], r[7] or "", *r[8:]] for r in sorted(rows, key=key)]
+    back = csv_layout.read_snapshots(spark, scratch_dir).drop("seq").collect()
+    # The files tell "" from null; this reader takes both as null.
+    expected = [(r[0], r[1], *(value or None for value in r[3:])) for r in rows]
+    assert sorted(map(tuple, back), key=repr) == sorted(expected, key=repr)
 
 
 def test_number_rows_matches_a_plain_window(spark, sf_dir):

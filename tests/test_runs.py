@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from airtime.plans import daily, reconcile, store
+from airtime.plans.runs import finished_runs
 from airtime.sources import schemas
 from airtime.sources.store import overwrite_days, read_or_empty
 from airtime.sources.tables import TableSet
@@ -15,22 +16,23 @@ from airtime.streaming.outcomes import run_reconcile_days
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _tables(spark, root):
-    return {name: _rows(spark.read.parquet(os.path.join(root, name))) for name in sorted(os.listdir(root))}
+    names = [name for name in sorted(os.listdir(root)) if name != "finished"]
+    return {name: _rows(spark.read.parquet(os.path.join(root, name))) for name in names}
 
 
 def test_overwrite_days_replaces_whole_days(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
     schema = "k string, snapshot_date date"
-    overwrite_days(spark.createDataFrame([("a", d1), ("b", d2)], schema), path, "snapshot_date", [d1, d2])
+    overwrite_days(spark.createDataFrame([("a", d1), ("b", d2)], schema), path, "snapshot_date", [d1, d2], ["k"])
     # Recomputing day 1 to nothing empties it; day 2 is untouched.
-    overwrite_days(spark.createDataFrame([], schema), path, "snapshot_date", [d1])
+    overwrite_days(spark.createDataFrame([], schema), path, "snapshot_date", [d1], ["k"])
     assert _rows(spark.read.parquet(path).select("k", "snapshot_date")) == [("b", d2)]
-    overwrite_days(spark.createDataFrame([("c", d1)], schema), path, "snapshot_date", [d1])
+    overwrite_days(spark.createDataFrame([("c", d1)], schema), path, "snapshot_date", [d1], ["k"])
     assert _rows(spark.read.parquet(path).select("k", "snapshot_date")) == [("b", d2), ("c", d1)]
 
 
@@ -46,13 +48,65 @@ def test_daily_refresh_rerun_changes_nothing(spark, sf_dir, scratch_dir):
     assert len(before["broadcasts_added"]) == added == len(before["added_log"])
 
 
+def test_files_of_a_day_are_sorted_in_name_order(spark, scratch_dir):
+    import pyarrow.parquet as pq
+
+    day = dt.date(2026, 1, 1)
+    rows = spark.range(0, 3000, 1, 7).select(F.hash("id").alias("k"), F.lit(day).alias("snapshot_date"))
+    path = os.path.join(scratch_dir, "t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    try:
+        overwrite_days(rows, path, "snapshot_date", [day], ["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    folder = os.path.join(path, "snapshot_date=2026-01-01")
+    files = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    found = [k for name in files for k in pq.ParquetFile(os.path.join(folder, name)).read()["k"].to_pylist()]
+    assert 1 < len(files) < 8
+    assert found == sorted(found)
+    assert len(found) == 3000
+
+
+def test_catch_up_equals_daily_runs_and_parses_pages_once(spark, sf_dir, scratch_dir, monkeypatch):
+    tables, parsed, extract = TableSet(spark, sf_dir), [], daily.extract_listings
+
+    def counted(tables, pages):
+        parsed.extend(row.page_id for row in pages.select("page_id").collect())
+        return extract(tables, pages=pages)
+
+    monkeypatch.setattr(daily, "extract_listings", counted)
+    dates = daily.catch_up_dates(tables)
+    assert len(dates) > 3
+    daily.run_catch_up(tables, scratch_dir, stop_after=2)
+    assert finished_runs(spark, scratch_dir) == set(dates[:2])
+    result = daily.run_catch_up(tables, scratch_dir)
+    assert finished_runs(spark, scratch_dir) == set(dates)
+    assert len(parsed) == len(set(parsed))
+
+    # The same runs one after another, each with the broadcasts of those before it.
+    monkeypatch.setattr(daily, "extract_listings", extract)
+    attached, expected = tables.broadcasts.select("id_event", "channel"), []
+    for day in dates[:4]:
+        rows = _rows(daily.daily_refresh(tables, day, attached))
+        expected += rows
+        added = [(row[-2], row[6]) for row in rows if row[-1] == "added"]
+        attached = attached.unionByName(spark.createDataFrame(added, "id_event string, channel string"))
+    assert _rows(result.where(F.col("run_date") <= dates[3])) == sorted(expected, key=repr)
+    pairs = [(row.id_event, row.channel) for row in result.where(F.col("outcome") == "added").collect()]
+    assert len(pairs) == len(set(pairs)) > 0
+
+    before = _tables(spark, scratch_dir)
+    written = {folder: os.stat(os.path.join(scratch_dir, folder)).st_mtime_ns for folder in before}
+    daily.run_catch_up(tables, scratch_dir)
+    assert _tables(spark, scratch_dir) == before
+    assert written == {folder: os.stat(os.path.join(scratch_dir, folder)).st_mtime_ns for folder in before}
+
+
 def test_day_by_day_runs_resume_and_match_one_job(spark, sf_dir, scratch_dir):
     tables = TableSet(spark, sf_dir)
     first, last = dt.date(2026, 2, 11), dt.date(2026, 2, 20)
     run_reconcile_days(tables, scratch_dir, first, last, stop_after=3)
-    from airtime.streaming.outcomes import completed_run_dates
-
-    assert completed_run_dates(spark, scratch_dir) == {first + dt.timedelta(days=k) for k in range(3)}
+    assert finished_runs(spark, scratch_dir) == {first + dt.timedelta(days=k) for k in range(3)}
     resumed = run_reconcile_days(tables, scratch_dir, first, last)
     assert _rows(resumed) == _rows(reconcile.reconcile_run_dates(tables, first, last))
     pairs = resumed.where(F.col("outcome") == "added").groupBy("id_event", "channel").count()
