@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.plans import (
-    aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, store, suggestions,
-    versions,
+    aliases, catalog, changes, daily, history, legacy, normalize, pages, raw, reconcile, responses, runs, store,
+    suggestions, versions,
 )
 from airtime.session import checkpoint_root, work_dir
 from airtime.sources.tables import TableSet
@@ -24,8 +24,8 @@ def _tables(spark: SparkSession, root: str) -> TableSet:
 
 # Normalisation and change detection.
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Daily snapshot rows: raw listings routed to sport domains, names resolved through the aliases, one row per listing key and day."""
-    return normalize.normalize_listings(_tables(spark, root))
+    """Daily snapshots: raw listings routed to sport domains, names resolved, one row per listing key; stored with the quarantined rows."""
+    return store.run_normalize_days(_tables(spark, root), work_dir(spark, "normalize_listings"))
 
 
 def hidden_series_games(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +66,8 @@ def idle_domains(spark: SparkSession, root: str) -> DataFrame:
 
 # Reconciliation.
 def reconcile_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome per changed listing and catalog event: added, present, postponed or not found."""
-    return reconcile.reconcile_broadcasts(_tables(spark, root))
+    """Outcome per changed listing and catalog event; the run's added pairs and audit rows are stored."""
+    return runs.run_reconcile(_tables(spark, root), work_dir(spark, "reconcile_broadcasts"))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -76,13 +76,17 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def added_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows for the broadcasts a reconcile run adds."""
-    return reconcile.added_messages(reconcile.reconcile_broadcasts(_tables(spark, root)))
+    """Audit rows for the broadcasts a reconcile run adds, as appended to the added log."""
+    folder = work_dir(spark, "added_messages")
+    runs.run_reconcile(_tables(spark, root), folder)
+    return runs.stored_messages(spark, folder, "added_log")
 
 
 def error_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows for changed listings whose event was not found."""
-    return reconcile.error_messages(reconcile.reconcile_broadcasts(_tables(spark, root)))
+    """Audit rows for changed listings whose event was not found, as appended to the error log."""
+    folder = work_dir(spark, "error_messages")
+    runs.run_reconcile(_tables(spark, root), folder)
+    return runs.stored_messages(spark, folder, "error_log")
 
 
 def broadcasts_after_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +273,8 @@ def unrouted_competitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw listings no normalisation can use, with the first failing check."""
-    return raw.raw_quarantine(_tables(spark, root).raw_listings)
+    """Raw listings no normalisation can use, with the first failing check, as stored in the quarantine."""
+    return store.store_quarantine(_tables(spark, root).raw_listings, work_dir(spark, "quarantine"))
 
 
 def late_raw_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -355,14 +359,14 @@ def late_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Raw listing rows extracted from guide pages of days not yet extracted."""
-    return pages.extract_listings(_tables(spark, root))
+    """Raw listing rows extracted from guide pages of days not yet extracted, as stored for later runs."""
+    return pages.store_extracted_listings(_tables(spark, root), work_dir(spark, "extract_listings"))
 
 
 # The older single-sport change check.
 def legacy_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The older single-sport change check: strict joins, two stored days, singletons on a concatenated key."""
-    return legacy.legacy_changes(_tables(spark, root))
+    """The older single-sport change check, saved as its own table: strict joins, singletons on a concatenated key."""
+    return legacy.run_legacy_changes(_tables(spark, root), work_dir(spark, "legacy_changes"))
 
 
 def legacy_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -371,8 +375,10 @@ def legacy_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
-    """Stored snapshot history with every raw listing day replaced by its normalised rows."""
-    return store.merged_snapshot_store(_tables(spark, root))
+    """Stored snapshot history with every raw listing day replaced in place by its normalised rows."""
+    t, path = _tables(spark, root), work_dir(spark, "merged_snapshot_store")
+    store.load_snapshot_store(t.snapshots, path)
+    return store.upsert_snapshot_days(t, path)
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

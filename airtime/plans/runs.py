@@ -15,8 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.plans.changes import backfill_changes
-from airtime.plans.reconcile import RUN_ORDER, added_messages, attached_before, classify, error_messages, match_events
+from airtime.plans.changes import DEFAULT_RUN_DATE, backfill_changes
+from airtime.plans.reconcile import (
+    DEFAULT_LOGGED_AT, RUN_ORDER, added_messages, attached_before, classify, error_messages, match_events,
+)
 from airtime.session import checkpoint_root
 from airtime.sources import schemas
 from airtime.sources.store import finished_days, mark_finished, overwrite_day, read_or_empty
@@ -81,6 +83,20 @@ def reconcile_in_order(tables: TableSet, snapshots: DataFrame, store: str, run_d
             store_run(outcomes, store, run_date, logged_at)
 
 
+def run_reconcile(tables: TableSet, store: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                  logged_at: dt.datetime = DEFAULT_LOGGED_AT) -> DataFrame:
+    """One run over the stored snapshot history: its pairs, audit rows and outcomes are stored, and the outcomes returned."""
+    reconcile_in_order(tables, tables.snapshots, store, [run_date], logged_at)
+    return stored_outcomes(tables.spark, store, [run_date])
+
+
+def stored_messages(spark, store: str, log: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The audit rows of one run in ``added_log`` or ``error_log``."""
+    rows = read_or_empty(spark, f"{store}/{log}", schemas.StructType([
+        *schemas.AUDIT_LOG.fields, schemas.StructField("run_date", schemas.DateType())]))
+    return rows.where(F.col("run_date") == F.lit(run_date)).select(*schemas.AUDIT_LOG.names)
+
+
 def stored_outcomes(spark, store: str, run_dates: list[dt.date]) -> DataFrame:
     """The stored outcome rows of the given runs."""
     rows = read_or_empty(spark, f"{store}/outcomes", OUTCOMES)

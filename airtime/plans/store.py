@@ -7,6 +7,8 @@ exactly as stored, repeats included.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,14 @@ QUARANTINE = schemas.StructType([
     schemas.StructField("snapshot_date", schemas.DateType())])
 
 
+def store_quarantine(raw: DataFrame, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Overwrite the quarantined rows of the days of ``raw``, with their reason, and return them."""
+    days = days_of(raw, "snapshot_date") if days is None else days
+    overwrite_days(raw_quarantine(raw).select("seq", "reason", "snapshot_date"), path, "snapshot_date", days, [F.col("seq")])
+    stored = read_or_empty(raw.sparkSession, path, QUARANTINE).where(F.col("snapshot_date").isin(days))
+    return stored.select("snapshot_date", "seq", "reason")
+
+
 def run_normalize_days(tables: TableSet, store: str, raw: DataFrame | None = None) -> DataFrame:
     """Normalise every day of ``raw``: write its quarantined rows with their reason, then its snapshots.
 
@@ -91,8 +101,7 @@ def run_normalize_days(tables: TableSet, store: str, raw: DataFrame | None = Non
     """
     raw = tables.raw_listings if raw is None else raw
     days = days_of(raw, "snapshot_date")
-    quarantined = raw_quarantine(raw).select("seq", "reason", "snapshot_date")
-    overwrite_days(quarantined, f"{store}/quarantine", "snapshot_date", days, [F.col("seq")])
+    store_quarantine(raw, f"{store}/quarantine", days)
     write_snapshot_days(normalize_listings(tables, raw), f"{store}/snapshots", days)
     stored = read_or_empty(tables.spark, f"{store}/snapshots", schemas.SNAPSHOTS)
     return stored.where(F.col("snapshot_date").isin(days)).select(*schemas.SNAPSHOT_COLUMNS)

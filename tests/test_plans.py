@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import io
 
+from airtime.plans import pages
 from airtime.plans import changes, normalize
 from airtime.sources.tables import TableSet
 
@@ -28,3 +29,10 @@ def test_change_window_prunes_the_scan(spark, sf_dir):
     plan = _plan(changes.detect_changes(TableSet(spark, sf_dir).read("snapshots"), dt.date(2026, 2, 28)))
     assert "PushedFilters" in plan and "GreaterThanOrEqual(snapshot_date" in plan
     assert "Window" not in plan
+
+
+def test_extraction_reads_html_once(spark, sf_dir):
+    plan = pages.extract_listings(TableSet(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "ReadSchema" in line]
+    assert sum("html" in line for line in scans) == 1
+    assert len(scans) > 2
