@@ -14,11 +14,12 @@ enumerates phrases that cannot matter.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,15 +37,22 @@ SHARD_BYTES = 6_000_000
 BREAKS = r"[.,;:!?\n-\r]+"
 NO_LANGUAGE = "und"
 
-INDEX = "following binary, words array<struct<lang:string,word:string,row:int,n:int>>"
+INDEX = ("following binary, langs array<string>, words array<string>, row binary, n binary, "
+         "totals array<struct<lang:string,n:bigint>>")
+WORDS = "bucket long, at long, langs array<string>, words array<string>, row binary, n binary"
+WORD_PLACES = "shard long, row binary, n binary, id binary, phrases array<struct<id:bigint,lang:string,phrase:string,a:bigint>>"
 SHARES = "bucket long, at long, row binary, n binary, head binary, tail binary"
 PLACES = "shard long, row binary, n binary, id binary, phrases array<struct<id:bigint,head:bigint,tail:bigint,a:bigint>>"
-PHRASE = pa.list_(pa.struct([(name, pa.int64()) for name in ("id", "head", "tail", "a")]))
 
 # An odd multiplier that spreads ids over the upper bits.
 MIX = np.int64(0x9E3779B97F4A7C1)
 
 
+def one_list(values: pa.Array) -> pa.ListArray:
+    """An array with one row, the list of all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Integers as bytes that compress well: all lowest bytes first, then all second ones, and so on."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
@@ -121,13 +129,33 @@ def index_shard(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         return None
     # Rows of one word lead to rows in ascending order, so the differences are small.
     following = pack(np.diff(following_rows(_ranks(keys)), prepend=np.int32(0)))
-    words = pa.StructArray.from_arrays(
-        [languages.dictionary.take(pa.array(distinct // len(spelled))).cast(pa.string()),
-         spelled.take(pa.array(distinct % len(spelled))).cast(pa.string()),
-         pa.array(starts, pa.int32()), pa.array(counts, pa.int32())], ["lang", "word", "row", "n"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array([following], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
-        ["following", "words"])
+    lang = distinct // len(spelled)
+    totals = np.bincount(lang, counts, len(languages.dictionary)).astype(np.int64)
+    columns = {
+        "following": pa.array([following], pa.binary()),
+        "langs": one_list(languages.dictionary.take(pa.array(lang)).cast(pa.string())),
+        "words": one_list(spelled.take(pa.array(distinct % len(spelled))).cast(pa.string())),
+        "row": pa.array([pack(starts.astype(np.int32))], pa.binary()),
+        "n": pa.array([pack(counts.astype(np.int32))], pa.binary()),
+        "totals": one_list(pa.StructArray.from_arrays([languages.dictionary.cast(pa.string()), pa.array(totals)], ["lang", "n"])),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def deal_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deal the words of each shard out to buckets by spelling and language, each bucket's share in one row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            langs, words = batch.column("langs")[i].values, batch.column("words")[i].values
+            hashes = [hash_array(values.to_numpy(zero_copy_only=False)) for values in (langs, words)]
+            groups = ((hashes[0] * np.uint64(MIX) ^ hashes[1]) >> np.uint64(33)).astype(np.int64) % buckets
+            used, shares = pack_shares(groups, {name: unpack([batch.column(name)[i].as_py()], "<i4") for name in ("row", "n")})
+            order = pa.array(np.argsort(groups, kind="stable"))
+            offsets = pa.array(np.searchsorted(np.sort(groups), np.append(used, buckets)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used), pa.array(np.full(len(used), batch.column("shard")[i].as_py(), np.int64)),
+                 *(pa.ListArray.from_arrays(offsets, values.take(order)) for values in (langs, words)), *shares.values()],
+                ["bucket", "at", "langs", "words", "row", "n"])
 
 
 def extend_shard(phrases: pa.Table, index: pa.Table, buckets: int) -> pa.Table:
@@ -154,36 +182,48 @@ def extend_shard(phrases: pa.Table, index: pa.Table, buckets: int) -> pa.Table:
                      "at": pa.array(np.full(len(used), index.column("at")[0].as_py(), np.int64)), **shares})
 
 
-def frequent_places(parts: pa.Table, fewest: int) -> pa.Table:
-    """One bucket's phrases that all shards together hold at least ``fewest`` times.
+def keep_frequent(parts: pa.Table, names: list[np.ndarray], fewest: int) -> tuple[pa.Table, np.ndarray, dict[str, np.ndarray]]:
+    """What one bucket's phrases, named by ``names``, come to in all shards together.
 
-    They get an ``id``.  Their places go back in one row for each shard, and
-    the ``phrases`` themselves stand in a row without a shard.
+    Those in at least ``fewest`` places get an ``id``.  Returns their places, in
+    one row for each shard; where each of them first stands in the bucket; and
+    their ids and numbers of places ``a``.
     """
-    row, n, head, tail = (unpack(parts.column(name).to_pylist(), kind)
-                          for name, kind in (("row", "<i4"), ("n", "<i4"), ("head", "<i8"), ("tail", "<i8")))
+    row, n = (unpack(parts.column(name).to_pylist(), "<i4") for name in ("row", "n"))
     shard = np.repeat(parts.column("at").to_numpy(), pc.binary_length(parts.column("row")).to_numpy() // 4)
-    order = np.lexsort((tail, head))
-    starts = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
+    order = np.lexsort(names)
+    starts = np.flatnonzero(np.any([np.diff(name[order], prepend=-1) != 0 for name in names], axis=0))
     totals = np.add.reduceat(n[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
     enough = totals >= fewest
-    ids = (parts.column("bucket")[0].as_py() << 32) + np.cumsum(enough) - 1
+    ids = ((parts.column("bucket")[0].as_py() << 32) + np.cumsum(enough) - 1)[enough]
     sizes = np.diff(np.append(starts, len(order)))
-    kept, first = order[np.repeat(enough, sizes)], order[starts[enough]]
-    used, places = pack_shares(shard[kept], {"row": row[kept], "n": n[kept], "id": np.repeat(ids[enough], sizes[enough])})
-    found = pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in (
-        ids[enough], head[first], tail[first], totals[enough])], ["id", "head", "tail", "a"])
-    phrases = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
-    return pa.concat_tables([
-        pa.table({"shard": pa.array(used, pa.int64()), **places, "phrases": pa.nulls(len(used), PHRASE)}),
-        pa.table({"shard": pa.nulls(1, pa.int64()), **{name: pa.nulls(1, pa.binary()) for name in places},
-                  "phrases": phrases.cast(PHRASE)})])
+    kept = order[np.repeat(enough, sizes)]
+    used, places = pack_shares(shard[kept], {"row": row[kept], "n": n[kept], "id": np.repeat(ids, sizes[enough])})
+    return pa.table({"shard": pa.array(used, pa.int64()), **places}), order[starts[enough]], {"id": ids, "a": totals[enough]}
 
 
-def pack_words(words: pa.Table) -> pa.Table:
-    """The frequent words of one shard as one row, like the places of longer phrases."""
-    columns = {name: pa.array([pack(words.column(name).to_numpy())], pa.binary()) for name in ("row", "n", "id")}
-    return pa.table({"shard": words.column("shard").slice(0, 1), **columns})
+def with_phrases(places: pa.Table, phrases: dict[str, pa.Array | np.ndarray]) -> pa.Table:
+    """Places of phrases, and in a row without a shard the phrases themselves."""
+    listed = one_list(pa.StructArray.from_arrays([pa.array(values) for values in phrases.values()], list(phrases)))
+    last = {name: pa.nulls(1, places.schema.field(name).type) for name in places.column_names}
+    return pa.concat_tables([places.append_column("phrases", pa.nulls(len(places), listed.type)),
+                             pa.table({**last, "phrases": listed})])
+
+
+def frequent_places(parts: pa.Table, fewest: int) -> pa.Table:
+    """One bucket's frequent phrases of two or more words."""
+    head, tail = (unpack(parts.column(name).to_pylist(), "<i8") for name in ("head", "tail"))
+    places, first, found = keep_frequent(parts, [tail, head], fewest)
+    return with_phrases(places, {"id": found["id"], "head": head[first], "tail": tail[first], "a": found["a"]})
+
+
+def frequent_words(parts: pa.Table, fewest: int) -> pa.Table:
+    """One bucket's frequent words."""
+    langs, words = (pc.list_flatten(parts.column(name)).combine_chunks() for name in ("langs", "words"))
+    codes = [values.dictionary_encode().indices.to_numpy() for values in (langs, words)]
+    places, first, found = keep_frequent(parts, codes, fewest)
+    return with_phrases(places, {"id": found["id"], "lang": langs.take(pa.array(first)), "phrase": words.take(pa.array(first)),
+                                 "a": found["a"]})
 
 
 def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[DataFrame, list[DataFrame]]:
@@ -197,19 +237,17 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[Data
     indexed = stored(map_chunks(texts, index_shard, INDEX, SHARD_BYTES)
                      .withColumn("shard", F.monotonically_increasing_id()), "phrase-index")
     # A column of its own, as the two sides that meet below both come from this table.
-    index = indexed.select(F.col("shard").alias("at"), "following")
-    words = indexed.select("shard", F.inline("words"))
     # As many buckets as shards, so that a bucket is about as large as what one shard finds.
-    buckets = max(1, index.count())
-    none = F.array().cast("array<bigint>")
-    sums = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= fewest)
-    found = stored(sums.select(
-        F.monotonically_increasing_id().alias("id"), F.lit(None).cast("long").alias("head"),
-        F.lit(None).cast("long").alias("tail"), "lang", F.col("word").alias("phrase"), "a",
-        none.alias("heads"), none.alias("tails")), "phrases-1")
+    buckets = max(1, indexed.count())
+    dealt = indexed.select("shard", "langs", "words", "row", "n").mapInArrow(lambda rows: deal_words(rows, buckets), WORDS)
+    placed = stored(dealt.groupBy("bucket").applyInArrow(lambda parts: frequent_words(parts, fewest), WORD_PLACES), "word-places")
+    none, nobody = F.array().cast("array<bigint>"), F.lit(None).cast("long")
+    found = placed.select(F.inline("phrases")).select(
+        "id", nobody.alias("head"), nobody.alias("tail"), "lang", "phrase", "a", none.alias("heads"), none.alias("tails"))
     levels = [found]
-    named = words.join(found.select("id", "lang", F.col("phrase").alias("word")), ["lang", "word"])
-    places = named.groupBy("shard").applyInArrow(pack_words, "shard long, row binary, n binary, id binary")
+    places = placed.where("shard is not null").select("shard", "row", "n", "id")
+    # A column of its own, as the two sides that meet below both come from this table.
+    index = indexed.select(F.col("shard").alias("at"), "following")
     for length in range(2, LONGEST + 1):
         shares = places.groupBy("shard").cogroup(index.groupBy("at")).applyInArrow(
             lambda phrases, own: extend_shard(phrases, own, buckets), SHARES)
@@ -224,7 +262,7 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST_PLACES) -> tuple[Data
             F.concat_ws(" ", "start", "end").alias("phrase"), "a", "heads", "tails"), f"phrases-{length}")
         levels.append(found)
         places = grown.where("shard is not null").select("shard", "row", "n", "id")
-    return words.groupBy("lang").agg(F.sum("n").alias("n")), levels
+    return indexed.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n")), levels
 
 
 def weakest_cut(length: int) -> Column:
