@@ -64,9 +64,11 @@ def blocks(bits: str) -> Column:
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Items of five words and more, with their words, size, shingles and fingerprint."""
-    items = benchmark.select(benchmark["item_id"], words_of(benchmark["text"]).alias("words"))
-    items = items.where(F.size("words") >= SHINGLE).dropDuplicates()
-    return items.select("item_id", F.size("words").alias("size"), shingles_of(F.col("words")).alias("shingles"),
+    # Told apart by id and text, as ids may be missing or repeated.
+    item = F.xxhash64(benchmark["item_id"], benchmark["text"]).alias("item")
+    items = benchmark.select(item, benchmark["item_id"], words_of(benchmark["text"]).alias("words"))
+    items = items.where(F.size("words") >= SHINGLE).dropDuplicates(["item"])
+    return items.select("item", "item_id", F.size("words").alias("size"), shingles_of(F.col("words")).alias("shingles"),
                         fingerprint(F.col("words")).alias("bits"))
 
 
@@ -77,13 +79,13 @@ def window_starts(docs: DataFrame, items: DataFrame) -> DataFrame:
     it has one of any few more than those.  The rarest within the benchmark are
     looked for; each hit lines the item up with the document.
     """
-    seeds = items.select("item_id", "size", F.posexplode("shingles").alias("offset", "shingle"))
-    common = seeds.groupBy("shingle").agg(F.countDistinct("item_id").alias("items"))
+    seeds = items.select("item", "size", F.posexplode("shingles").alias("offset", "shingle"))
+    common = seeds.groupBy("shingle").agg(F.countDistinct("item").alias("items"))
     # Of n shingles each, two texts at similarity s share 2 s n / (1 + s) at least.
     missing = (F.size("shingles") - F.ceil(F.size("shingles") * (2 * SIMILARITY / (1 + SIMILARITY)))).cast("int")
-    chosen = (seeds.join(common, "shingle").groupBy("item_id", "size")
+    chosen = (seeds.join(common, "shingle").groupBy("item", "size")
               .agg(F.sort_array(F.collect_list(F.struct("items", "shingle", "offset"))).alias("order"))
-              .join(items.select("item_id", "size", (missing + 1).alias("needed")), ["item_id", "size"])
+              .join(items.select("item", "size", (missing + 1).alias("needed")), ["item", "size"])
               .select("size", F.explode(F.slice("order", F.lit(1), F.col("needed"))).alias("seed"))
               .select("size", "seed.shingle", "seed.offset").distinct())
     chosen = stored(chosen, "benchmark-seeds")
@@ -115,10 +117,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                     fingerprint(F.col("words")).alias("bits")), "fingerprints")
 
     near = (windows.select("document", "start", "size", "bits", F.explode(blocks("bits")).alias("block"))
-            .join(items.select("item_id", "size", F.col("bits").alias("item_bits"),
+            .join(items.select("item", "size", F.col("bits").alias("item_bits"),
                                F.explode(blocks("bits")).alias("block")), ["size", "block"])
             .where(differing(F.col("bits"), F.col("item_bits")) <= RADIUS)
-            .select("document", "start", "size", "item_id").distinct())
+            .select("document", "start", "size", "item").distinct())
     return verified(near, windows, items)
 
 
@@ -137,12 +139,13 @@ def verified(pairs: DataFrame, windows: DataFrame, items: DataFrame) -> DataFram
 
     place = ["document", "start", "size"]
     common = (pairs.join(weights(windows, place, "here"), place)
-              .join(weights(items, ["item_id", "size"], "there"), ["item_id", "size", "shingle"])
-              .groupBy(*place, "item_id").agg(F.sum(F.least("here", "there")).alias("common")))
+              .join(weights(items, ["item", "size"], "there"), ["item", "size", "shingle"])
+              .groupBy(*place, "item").agg(F.sum(F.least("here", "there")).alias("common")))
     sized = (common.join(windows.select("doc_id", *place, F.size("shingles").alias("n")), place)
              .withColumn("similarity", F.col("common") / (F.col("n") + F.col("size") - SHINGLE + 1 - F.col("common"))))
-    return (sized.where(F.col("similarity") >= SIMILARITY).groupBy("document", "doc_id", "item_id")
+    return (sized.where(F.col("similarity") >= SIMILARITY).groupBy("document", "doc_id", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+            .join(items.select("item", "item_id"), "item")
             .select("document", "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start")))
 
 

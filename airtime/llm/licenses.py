@@ -36,6 +36,7 @@ NOTICES = {
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
+NUMBER = regex.compile("[0-9]+")
 # One edit is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 12
 
@@ -91,7 +92,9 @@ class NoticeScanner:
                         exact.add((start, phrase))
                 elif errors:
                     low = max(0, start - errors - 1)
-                    if match := pattern.search(plain, low, start + len(phrase) + errors + 1):
+                    match = pattern.search(plain, low, start + len(phrase) + errors + 1)
+                    # Version 1 is no misspelling of version 2.
+                    if match and NUMBER.findall(match[0]) == NUMBER.findall(phrase):
                         near.append((*match.span(), sum(match.fuzzy_counts), phrase))
         best: list[tuple] = []
         for hit in sorted(near, key=lambda m: (m[0], m[2], -m[1], m[3])):
@@ -122,7 +125,7 @@ def scan_licenses(docs: DataFrame, base: dict[str, str] | None = None,
     ``n_words`` counts words; ``n_base``, ``first_word`` and ``last_word`` tell
     where base phrases stand word for word; ``labels`` also has those of other
     and of misspelled notices, listed in ``notices`` with the words found.
-    ``score`` is 1 for a notice without errors, less with errors, 0 for none.
+    Numbers in a notice must stand as they are.  ``score`` is 1 for a notice without errors, less with errors, 0 for none.
     Null and empty texts have no words and no labels.
     """
     key = tuple((base or BASE_PHRASES).items()), tuple((NOTICES if notices is None else notices).items())

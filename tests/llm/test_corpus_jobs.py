@@ -205,6 +205,22 @@ def test_benchmark_leaks(spark, docs, nothing):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_repeated_and_missing_ids(spark):
+    rng = random.Random(12)
+    items = [(1, sentence(rng, 40)), (1, sentence(rng, 40)), (None, sentence(rng, 30)), (2, sentence(rng, 40))]
+    rows = [(i, f"{sentence(rng, 9)} {text} {sentence(rng, 9)}") for i, (_, text) in enumerate(items)]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([*items, items[3]], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, None), (3, 2)]
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Apache License, Version 1.1", ""), ("Apache Licence, Version 2.0", "apache-2"), ("Mozilla Public License Version 1.1", ""),
+    ("GNU General Public License version 1", ""), ("GNU Genral Public License, version 3", "gpl-3")])
+def test_versions_are_no_misspellings(text, labels):
+    assert licenses.NoticeScanner(licenses.BASE_PHRASES, licenses.NOTICES).scan(text)[5] == labels
+
+
 def test_licenses(docs, nothing, spark):
     rows = [(1, "Released under the MIT License. Also UNDER THE MIT LICENSE"), (2, "under the mti license"), (3, None),
             (4, "Apache-License, (Version) 2; cc by nc"), (5, "under the mit licenses and más")]
