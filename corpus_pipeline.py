@@ -21,7 +21,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that repeat earlier ones; documents of which nothing is left go."""
     cleaned = line_dedup.dedupe_lines(docs)
-    left = cleaned.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).select(docs.columns)
+    left = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
