@@ -107,7 +107,9 @@ def export_snapshots(snapshots: DataFrame, root: str, cells: DataFrame, writers:
         rows, size = staged.limit(0), sizes.get((cell.domain, cell.snapshot_date), 0)
         if size:
             own = (F.col("domain") == cell.domain) & (F.col("snapshot_date") == F.lit(cell.snapshot_date))
-            rows = staged.where(own).repartitionByRange(1 + size // ROWS_PER_FILE, *order).sortWithinPartitions(*order)
+            rows, files = staged.where(own), 1 + size // ROWS_PER_FILE
+            rows = rows.coalesce(1) if files == 1 else rows.repartitionByRange(files, *order)
+            rows = rows.sortWithinPartitions(*order)
         out = rows.select(F.date_format("date", "yyyy-MM-dd").alias("date"), *SNAPSHOT_HEADER.names[1:])
         out.write.mode("overwrite").options(**_EXACT).csv(f"{root.rstrip('/')}/{cell.file}")
 
