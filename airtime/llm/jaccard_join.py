@@ -3,14 +3,15 @@
 The join follows chosen paths.  All texts start together and are split by the
 tokens they share: each path picks a place of a MinHash sketch, a random sample
 of the text's shingles, and texts go where their sampled shingle leads, one
-bucket for each.  Buckets still too large are split again on further places;
-small ones are compared by brute force.  Similar texts share most of their
-shingles and so travel together with high probability.  Paths fork more often
-than similar texts part, so the chance that two of them lose each other stays
-below what the target recall allows however deep the buckets go.
+bucket for each.  Small buckets are compared by brute force, large ones are
+split again.
 
-Texts that are nearly all alike never split.  A large bucket therefore first
-sets apart what resembles a text drawn from it.
+Texts of a large bucket have something in common, such as a template or a
+passage that many documents quote, and splitting on that would separate nothing.
+So each text goes on along a place where it differs from what is usual in the
+bucket, as a few texts drawn from it show.  Texts that are nearly all usual are
+linked, which is what a large group of near copies needs.  From the third split on, paths fork more often than
+similar texts part, so that two of them keep a path in common at any depth.
 
 What meets on a path is only a candidate.  Candidates that hang together form
 clusters, and inside a cluster every pair of texts is compared on its exact
@@ -39,15 +40,20 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 # Places of the sketch.
 PLACES = 64
-# How often a path goes on as two.  Texts that agree in more than 1 / (1 + FORKS) of their places keep a path in common
-# at any depth; more forks than that needs would only multiply the texts of deep buckets.
+# How often a path goes on as two, from this split on.  Texts that agree in more than 1 / (1 + FORKS) of their places keep
+# a path in common at any depth; more forks than that needs would only multiply the texts of deep buckets.
 FORKS = 0.75
+FORKS_FROM = 2
 # Buckets up to this size are compared by brute force.
 SMALL = 500
-# Texts of a large bucket that are set apart resemble the drawn text at least so much.
-APART = 0.7
-# Texts in one side of a tile of exact comparisons.
+# About so many texts, drawn from a large bucket, show what is usual in it.
+DRAWN = 16
+# Texts that have the usual value in so many of their places are linked.
+USUAL = 0.7
+# Texts, and shingles, in one side of a tile of exact comparisons.
 TILE = 400
+TILE_SHINGLES = 1_000_000
+
 
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +105,6 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                       "doc_id long, document long, text_id long, shingles long, sketch array<int>")
 
 
-def alike(a: str, b: str) -> Column:
-    """Estimated similarity of two sketches: the share of places where they agree."""
-    same = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return same / PLACES
-
-
 def agreement() -> list[float]:
     """How likely the sketches of two texts at the threshold agree in 0, 1, 2, ... places."""
     return [math.comb(PLACES, k) * SIMILARITY**k * (1 - SIMILARITY) ** (PLACES - k) for k in range(PLACES + 1)]
@@ -123,49 +123,81 @@ def paths_needed() -> int:
     # The chance that two texts part on a path and all its forks, to the depth where it no longer changes.
     for _ in range(1000):
         parted = 1 - alike + alike * ((1 - FORKS) * parted + FORKS * parted**2)
+    for _ in range(FORKS_FROM - 1):
+        parted = 1 - alike + alike * parted
     parted[alike < least_alike()] = 1
     return next(n for n in range(1, PLACES + 1) if np.dot(agreement(), parted**n) <= 1 - RECALL)
 
 
-def split(nodes: DataFrame, depth: int) -> DataFrame:
-    """Send each text of each node along its next paths."""
+def first_paths(texts: DataFrame) -> DataFrame:
+    """``path`` and ``text_id``: every text on its first paths, one for each of the first places."""
+    places = (F.lit(place) for place in range(paths_needed()))
+    return texts.select("text_id", F.explode(F.array(*(F.xxhash64(place, F.get("sketch", place)) for place in places)))
+                        .alias("path"))
+
+
+def usual_values(sketches: str) -> Column:
+    """The most frequent value of each place in an array of sketches."""
+
+    def most_frequent(place: Column) -> Column:
+        values = F.transform(sketches, lambda sketch: F.get(sketch, place))
+        return F.array_max(F.transform(values, lambda value: F.struct(
+            F.size(F.filter(values, lambda other: other == value)), value.alias("value")))).getField("value")
 
-    def along(place: Column) -> Column:
-        return F.xxhash64("path", place, F.get("sketch", place))
+    return F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), most_frequent)
 
-    if depth == 0:
-        return nodes.withColumn("path", F.explode(F.array(*(along(F.lit(place)) for place in range(paths_needed())))))
-    # Which places split a node depends on its path, so deeper splits are independent of earlier ones.
-    one, step, chance = (F.pmod(F.xxhash64("path", F.lit(depth), F.lit(i)), F.lit(n)).cast("int")
-                         for i, n in enumerate((PLACES, PLACES - 1, 1000)))
-    other = F.pmod(one + step + 1, F.lit(PLACES))
-    forked = F.when(chance < int(FORKS * 1000), F.array(along(one), along(other))).otherwise(F.array(along(one)))
-    return nodes.withColumn("path", F.explode(forked))
+
+def unusual_places(depth: int) -> Column:
+    """Places where ``sketch`` differs from ``usual``, in an order that each path draws anew at each depth."""
+    start, stride = (F.pmod(F.xxhash64("path", F.lit(depth), F.lit(i)), F.lit(PLACES)).cast("int") for i in range(2))
+    # An odd stride meets each of the places once, as their number is a power of two.
+    order = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)),
+                        lambda i: F.pmod(start + i * stride.bitwiseOR(F.lit(1)), F.lit(PLACES)))
+    return F.filter(order, lambda place: F.get("sketch", place) != F.get("usual", place))
+
+
+def next_paths(seen: DataFrame, depth: int) -> DataFrame:
+    """Send the texts of large buckets on along the first of their ``steps``, and where the path forks the second too."""
+    if depth < FORKS_FROM:
+        return seen.select("text_id", F.xxhash64("path", F.get("steps", F.lit(0))).alias("path"))
+    forks = F.pmod(F.xxhash64("path", F.lit(depth), F.lit(2)), F.lit(1000)) < int(FORKS * 1000)
+    step = F.explode(F.slice("steps", F.lit(1), F.when(forks, 2).otherwise(1)))
+    return seen.select("text_id", "path", step.alias("step")).select("text_id", F.xxhash64("path", "step").alias("path"))
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that hold together all texts which may be similar."""
-    links, buckets, depth, least = [], [], 0, least_alike()
-    nodes = split(texts.select(F.lit(0).cast("long").alias("path"), "text_id", "sketch"), 0)
+    """Links ``a``, ``b`` that hold together all texts (``text_id``, ``sketch``) which may be similar.
+
+    Some names stand for buckets, not for texts.
+    """
+    links, buckets, depth = [], [], 0
+    nodes = first_paths(texts)
     while True:
-        sizes = nodes.groupBy("path").agg(
-            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("text_id", F.lit(depth)), "text_id")).alias("drawn"))
-        sizes = sizes.where("size > 1").select("path", "size", F.col("drawn.text_id").alias("drawn"))
-        nodes = stored(nodes.join(sizes, "path"), "path-nodes")
-        buckets.append(nodes.where(F.col("size") <= SMALL).select("path", "text_id", "sketch"))
-        large = nodes.where(F.col("size") > SMALL)
+        sizes = stored(nodes.groupBy("path").agg(
+            F.count("*").alias("size"), F.bit_xor(F.xxhash64("text_id")).alias("members"), F.min("text_id").alias("least"),
+        ).where("size > 1"), "path-sizes")
+        # Similar texts meet on many paths.  Of small buckets that hold the same texts, one is compared.
+        once = sizes.where(F.col("size") <= SMALL).groupBy("size", "members").agg(F.min("path").alias("path"))
+        buckets.append(nodes.join(once.select("path"), "path").select("path", "text_id"))
+        large = sizes.where(F.col("size") > SMALL).drop("members")
         if large.isEmpty():
             break
-        # Whatever is close to what we set apart is close enough to the drawn text to be linked to it.
-        drawn = large.where(F.col("text_id") == F.col("drawn")).select("path", F.col("sketch").alias("model"))
-        seen = stored(large.join(drawn, "path").select("path", "text_id", "sketch", "drawn",
-                                                       alike("sketch", "model").alias("alike")), "path-models")
-        links.append(seen.where((F.col("alike") >= APART - (1 - least)) & (F.col("text_id") != F.col("drawn")))
-                     .select(F.col("drawn").alias("a"), F.col("text_id").alias("b")))
         depth += 1
-        # Stored, since both the sizes of the next buckets and their texts are read from it.
-        nodes = stored(split(seen.where(F.col("alike") < APART).select("path", "text_id", "sketch"), depth), "path-forks")
-    links.append(compare_buckets(reduce(DataFrame.union, buckets)))
+        crowded = nodes.join(large, "path")
+        drawn = (F.pmod(F.xxhash64("text_id", "path"), "size") < DRAWN) | (F.col("text_id") == F.col("least"))
+        usual = (crowded.where(drawn).join(texts, "text_id").groupBy("path").agg(F.collect_list("sketch").alias("drawn"))
+                 .select("path", usual_values("drawn").alias("usual")))
+        usual = stored(usual, "usual-values")
+        seen = crowded.join(texts, "text_id").join(usual, "path").select(
+            "path", "text_id", "sketch", unusual_places(depth).alias("places"))
+        seen = stored(seen.select(
+            "path", "text_id", (1 - F.size("places") / PLACES).alias("usual"),
+            F.transform(F.slice("places", 1, 2), lambda place: F.xxhash64(place, F.get("sketch", place))).alias("steps"),
+        ), "path-steps")
+        # The bucket itself is the node that its usual texts are linked to.
+        links.append(seen.where(F.col("usual") >= USUAL).select(F.col("path").alias("a"), F.col("text_id").alias("b")))
+        nodes = next_paths(seen.where(F.size("steps") > 0), depth)
+    links.append(compare_buckets(reduce(DataFrame.union, buckets).join(texts, "text_id")))
     # A text found on several paths ties their roots together.  Many texts tie the same ones, so a chain from the text
     # along its roots leaves about one link for each text.
     tied = reduce(DataFrame.union, links).groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("roots"))
@@ -233,9 +265,9 @@ def exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
         hashes, counts = shingle_sets([text.encode() for text in chunk.column("text").to_pylist()])
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [chunk.column("text_id"), chunk.column("cluster"), chunk.column("size"),
+            [chunk.column("text_id"), chunk.column("cluster"), chunk.column("sides"),
              pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
-            ["text_id", "cluster", "size", "shingles"])
+            ["text_id", "cluster", "sides", "shingles"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
@@ -249,11 +281,10 @@ def exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     rows = id_and_text(docs)
     chosen = rows.withColumn("document", document_key(rows)).join(members, "document").dropDuplicates(["document"])
-    sets = map_chunks(chosen, measure, "text_id long, cluster long, size long, shingles array<long>")
+    sets = map_chunks(chosen, measure, "text_id long, cluster long, sides long, shingles array<long>")
     # A cluster of n sides has a tile for each two sides, and one for each side itself.
-    sides = F.ceil(F.col("size") / TILE)
-    side = F.pmod(F.xxhash64("text_id"), sides)
-    tiles = (sets.withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), sides - 1)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))
+    tiles = (sets.withColumn("side", F.pmod(F.xxhash64("text_id"), "sides")).withColumn("other", other)
              .select(F.xxhash64("cluster", F.least("side", "other"), F.greatest("side", "other")).alias("tile"),
                      "side", "text_id", "shingles"))
     found = tiles.repartition("tile").sortWithinPartitions("tile", "text_id").mapInArrow(
@@ -299,9 +330,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n_copies"), F.min("doc_id").alias("least"),
         F.min(F.struct("document", "sketch", "shingles")).alias("one")), "texts")
     links = candidate_links(texts.where("one.shingles > 0").select("text_id", "one.sketch"))
-    clusters = connected_components(links, []).select(F.col("name").alias("text_id"), F.col("component").alias("cluster"), "size")
-    members = clusters.join(texts.select("text_id", "one.document"), "text_id")
-    exact = stored(exact_links(docs, members), "exact-links")
+    clusters = connected_components(links, []).select(F.col("name").alias("text_id"), F.col("component").alias("cluster"))
+    members = clusters.join(texts.select("text_id", "one.document", "one.shingles"), "text_id")
+    sides = members.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count("*") / TILE, F.sum("shingles") / TILE_SHINGLES)).alias("sides"))
+    exact = stored(exact_links(docs, members.drop("shingles").join(sides, "cluster")), "exact-links")
     hold = exact.where(F.col("root") != F.col("text_id")).select(F.col("root").alias("a"), F.col("text_id").alias("b"))
     groups_ = connected_components(hold, []).select(F.col("name").alias("text_id"), "component")
     counts = exact.groupBy("text_id").agg(F.sum("links").alias("n_links"))

@@ -25,6 +25,8 @@ from airtime.llm import (
     suffix_dedup,
     token_file,
 )
+from airtime.llm.documents import stored
+from airtime.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, mark string, n_tokens string, row string"
 
@@ -153,17 +155,42 @@ def test_large_groups_of_near_copies(spark):
     assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 699)}
 
 
-def test_similar_texts_stay_together_in_deep_buckets(spark):
+@pytest.mark.parametrize("common", [0.0, 0.3, 0.6])
+def test_similar_texts_stay_together_in_large_buckets(spark, monkeypatch, common):
+    monkeypatch.setattr(jaccard_join, "SMALL", 20)
     rng = np.random.default_rng(4)
-    # Made-up sketches of 600 pairs of texts, each alike in about 0.8 of its places.
-    one, other = rng.integers(0, 1 << 30, (2, 600, jaccard_join.PLACES))
-    other = np.where(rng.random(one.shape) < jaccard_join.SIMILARITY, one, other)
-    rows = [(0, pair, sketch.tolist()) for side in (one, other) for pair, sketch in enumerate(side)]
-    nodes = spark.createDataFrame(rows, "path long, pair long, sketch array<int>")
-    for depth in range(8):
-        both = jaccard_join.split(nodes, depth).groupBy("pair", "path").agg(F.collect_list("sketch").alias("both"))
-        nodes = both.where(F.size("both") == 2).select("path", "pair", F.explode("both").alias("sketch"))
-    assert nodes.select("pair").distinct().count() == 600
+    # Made-up sketches of 1,500 pairs of texts, each alike in about 0.8 of its places.  All share a part of their places,
+    # as texts with a common passage do, and the rest takes one of 40 values, so that every bucket is large at first.
+    shape = (1500, jaccard_join.PLACES)
+    passage = np.arange(jaccard_join.PLACES) + 1000
+    one, fresh = rng.integers(0, 40, (2, *shape))
+    kind = rng.random(shape)
+    one = np.where(kind < common, passage, one)
+    other = np.where(kind < jaccard_join.SIMILARITY, one, fresh + 40)
+    rows = [(2 * pair + side, sketch.tolist()) for side, part in enumerate((one, other)) for pair, sketch in enumerate(part)]
+    texts = stored(spark.createDataFrame(rows, "text_id long, sketch array<int>"), "sketches")
+    root = {r.name: r.component for r in connected_components(jaccard_join.candidate_links(texts), []).collect()}
+    together = sum(root.get(2 * pair, -1) == root.get(2 * pair + 1, -2) for pair in range(len(one)))
+    assert together >= 0.99 * len(one)
+    # Texts that only share the passage are no candidates, so most pairs stay alone.
+    assert len(set(root.values())) > len(one) / 2
+
+
+def test_look_alike_texts_make_no_more_paths(spark):
+    rng = np.random.default_rng(6)
+    # Made-up sketches of unlike texts that agree in 0.55 of their places.
+    passage, own = np.arange(jaccard_join.PLACES), rng.integers(1000, 1 << 30, (4000, jaccard_join.PLACES))
+    sketches = np.where(rng.random(own.shape) < 0.55, passage, own)
+    texts = spark.createDataFrame(list(enumerate(sketches.tolist())), "text_id long, sketch array<int>")
+    drawn = texts.where("text_id < 16").agg(F.collect_list("sketch").alias("drawn"))
+    usual = drawn.select(jaccard_join.usual_values("drawn").alias("usual"))
+    assert usual.first().usual == passage.tolist()
+    large = jaccard_join.first_paths(texts).join(texts, "text_id").crossJoin(F.broadcast(usual))
+    place = F.get(jaccard_join.unusual_places(1), F.lit(0))
+    steps = large.select("text_id", "path", F.array(F.xxhash64(place, F.get("sketch", place))).alias("steps"))
+    after = jaccard_join.next_paths(steps, 1)
+    assert after.count() == 4000 * jaccard_join.paths_needed()
+    assert after.groupBy("path").count().agg(F.max("count")).first()[0] <= jaccard_join.SMALL
 
 
 def test_repeated_lines(spark, docs, nothing):
