@@ -8,15 +8,16 @@ kick-off is not a change.  Absent days are skipped.
 
 Plan: the scan prunes to the three days (a pushed-down range filter) and the
 singleton test is a grouped count that combines map-side; the backfill form
-replicates each row to the (at most three) run dates it affects and adds
-run_date to the key, so every run date is computed in one shuffle.
+puts each listing's rows in order of their snapshot day, where the gaps to the
+row before and the row after tell the run dates on which a row stands alone,
+so every run date is computed in one shuffle of the rows as stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.operators.dedupe import keep_singletons
@@ -59,9 +60,11 @@ def backfill_changes(snapshots: DataFrame, days: int = HISTORY_DAYS, first_run:
                      last_run: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Change sets for every run date from the first to the last stored snapshot day, in one job.
 
-    Each row is replicated to the (at most ``days``) run dates whose window
-    holds it, and run_date joins the key.  ``first_run``/``last_run`` narrow
-    the run dates; the snapshot scan is then pruned to the days they need.
+    A row is in the windows of its own day and the ``days - 1`` after it.  It is
+    the only one of its listing there from the run date whose window no longer
+    reaches the row before, until the day before the row after.
+    ``first_run``/``last_run`` narrow the run dates; the snapshot scan is then
+    pruned to the days they need.
     ``last_day`` caps run dates instead of the latest stored snapshot day.
     """
     rows = snapshots.select(*SNAPSHOT_COLUMNS)
@@ -73,17 +76,22 @@ def backfill_changes(snapshots: DataFrame, days: int = HISTORY_DAYS, first_run:
         last_day = snapshots.select(F.max("snapshot_date")).scalar()
     else:
         last_day = F.lit(last_day)
-    offsets = F.sequence(F.lit(0), F.lit(days - 1))
-    spread = rows.withColumn("run_date", F.explode(F.transform(offsets, lambda k: F.date_add("snapshot_date", k))))
-    spread = spread.where((F.col("run_date") <= last_day) & (F.col("date") >= F.col("run_date")))
+    # Listings of matches already played are in no change set; the key holds the match date.
+    rows = rows.where(F.col("date") >= F.col("snapshot_date"))
+    listing = Window.partitionBy(*LISTING_KEY).orderBy("snapshot_date")
+    since = F.date_diff("snapshot_date", F.lag("snapshot_date").over(listing))
+    until = F.date_diff(F.lead("snapshot_date").over(listing), "snapshot_date")
+    rows = rows.select("*", F.greatest(F.lit(0), F.lit(days) - since).alias("__from"),
+                       (F.least(F.lit(days), until) - 1).alias("__to")).where(F.col("__from") <= F.col("__to"))
+    singles = rows.select(*SNAPSHOT_COLUMNS, F.explode(F.sequence("__from", "__to")).alias("__age"))
+    singles = singles.withColumn("run_date", F.date_add("snapshot_date", F.col("__age")))
+    singles = singles.where((F.col("run_date") <= last_day) & (F.col("date") >= F.col("run_date")))
     if first_run is not None:
-        spread = spread.where(F.col("run_date") >= F.lit(first_run))
+        singles = singles.where(F.col("run_date") >= F.lit(first_run))
     if last_run is not None:
-        spread = spread.where(F.col("run_date") <= F.lit(last_run))
-    singles = keep_singletons(spread, ["run_date", *LISTING_KEY])
+        singles = singles.where(F.col("run_date") <= F.lit(last_run))
     return singles.select(
-        *SNAPSHOT_COLUMNS, "run_date",
-        F.when(F.col("snapshot_date") == F.col("run_date"), "new").otherwise("vanished").alias("change"),
+        *SNAPSHOT_COLUMNS, "run_date", F.when(F.col("__age") == 0, "new").otherwise("vanished").alias("change"),
     ).select(*CHANGE_COLUMNS)
 
 

@@ -36,3 +36,10 @@ def test_extraction_reads_html_once(spark, sf_dir):
     scans = [line for line in plan.splitlines() if "FileScan" in line and "ReadSchema" in line]
     assert sum("html" in line for line in scans) == 1
     assert len(scans) > 2
+
+
+def test_backfill_shuffles_rows_as_stored(spark, sf_dir):
+    plan = _plan(changes.backfill_changes(TableSet(spark, sf_dir).read("snapshots")))
+    # Rows multiply by run date only after the shuffle, and nothing is sorted before it.
+    assert plan.index("Generate") < plan.index("Window") < plan.index("Exchange hashpartitioning")
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from airtime.operators.dedupe import keep_first, keep_singletons, repeated_rows
+from airtime.plans.changes import backfill_changes
+from airtime.sources import schemas
 
 KEY = st.sampled_from(["a", "b", " a", None])
 ROW = st.tuples(KEY, KEY, st.integers(0, 3), st.integers(0, 5), st.sampled_from(["x", "y", None]))
@@ -44,3 +47,19 @@ def test_singletons_and_repeats_match_brute_force(spark, rows, parts):
     copies = collections.Counter(rows)
     expected_repeats = [(*r, n) for r, n in copies.items() if n >= 2]
     assert _sorted(tuple(r) for r in repeated_rows(df).collect()) == _sorted(expected_repeats)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 7), st.integers(0, 9), st.sampled_from(["Cup", None])), max_size=25),
+       days=st.integers(1, 4))
+def test_backfill_matches_brute_force(spark, rows, days):
+    start = dt.date(2026, 2, 1)
+    stored = [("Golf", start + dt.timedelta(days=seen), seq, start + dt.timedelta(days=match), "19:00", "Golf", "one", comp, "A", "B")
+              for seq, (seen, match, comp) in enumerate(rows)]
+    expected = []
+    for run in (start + dt.timedelta(days=k) for k in range(max((r[0] for r in rows), default=-1) + 1)):
+        window = [r for r in stored if 0 <= (run - r[1]).days < days and r[3] >= run]
+        counts = collections.Counter((r[3], r[7]) for r in window)
+        expected += [(*r, run, "new" if r[1] == run else "vanished") for r in window if counts[(r[3], r[7])] == 1]
+    found = backfill_changes(spark.createDataFrame(stored, schemas.SNAPSHOTS), days).collect()
+    assert _sorted(tuple(r) for r in found) == _sorted(expected)
