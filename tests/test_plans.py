@@ -43,3 +43,11 @@ def test_backfill_shuffles_rows_as_stored(spark, sf_dir):
     # Rows multiply by run date only after the shuffle, and nothing is sorted before it.
     assert plan.index("Generate") < plan.index("Window") < plan.index("Exchange hashpartitioning")
     assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_change_counts_carry_only_what_they_count(spark, sf_dir):
+    found = changes.backfill_changes(TableSet(spark, sf_dir).read("snapshots"))
+    plan = _plan(changes.change_counts(found, "domain"))
+    assert "SortAggregate" not in plan
+    scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "channel" in line)
+    assert "sport" not in scan and "seq" not in scan
