@@ -34,10 +34,17 @@ from airtime.sources.tables import TableSet
 BATCH_COLUMN = "batch_id"
 
 
-def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
-    """New Parquet files under ``source`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(source))
+def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files under ``source`` as a stream, oldest first.
+
+    Without ``max_files_per_trigger`` all that has arrived makes one batch.  A
+    large load arrives as many files, and a limit then has its days recomputed
+    once for every few of them.
+    """
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(source)
 
 
 def _store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -139,7 +146,7 @@ class SnapshotFeed:
         """Stored snapshot history plus everything the feed has normalised."""
         return self.tables.snapshots.select(*schemas.SNAPSHOT_COLUMNS).unionByName(self.snapshots())
 
-    def run(self, source: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.tables.spark, source, schemas.RAW_LISTINGS, max_files_per_trigger)
         _run(stream, self.on_batch, f"{self.state}/checkpoint")
 
@@ -172,7 +179,7 @@ class ExtractionFeed:
         overwrite_days(listings, f"{self.state}/raw", "snapshot_date", [d for d in days if d not in done],
                        [F.col("seq")])
 
-    def run(self, source: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.tables.spark, source, schemas.GUIDE_PAGES, max_files_per_trigger)
         _run(stream, self.on_batch, f"{self.state}/checkpoint")
 

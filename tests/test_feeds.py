@@ -67,3 +67,15 @@ def test_snapshot_feed_covers_days_without_rows(spark, sf_dir, scratch_dir):
     history = tables.snapshots.unionByName(normalize.normalize_listings(tables, kept))
     expected = changes.backfill_changes(history).where(F.col("run_date").between(days[0], days[-1]))
     assert _rows(feed.changes()) == _rows(expected)
+
+
+def test_a_load_of_many_files_is_one_batch(spark, sf_dir, scratch_dir):
+    tables = TableSet(spark, sf_dir)
+    raw = tables.read("raw_listings")
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    raw.repartition(5).write.parquet(f"{source}/a")
+    feed = SnapshotFeed(tables, state)
+    feed.run(source)
+    # However many files a load has, its days are computed once.
+    assert spark.read.parquet(f"{state}/days").select("batch_id").distinct().count() == 1
+    assert feed.raw().count() == raw.count()
