@@ -23,9 +23,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.operators.html import guide_items
 from airtime.plans.changes import HISTORY_DAYS, backfill_changes
 from airtime.plans.normalize import normalize_listings
-from airtime.plans.pages import extract_listings
+from airtime.plans.pages import extract_listings, pending_candidates
 from airtime.plans.store import snapshot_order, write_snapshot_days
 from airtime.sources import schemas
 from airtime.sources.store import days_of, overwrite_days, read_or_empty
@@ -154,8 +155,9 @@ class SnapshotFeed:
 class ExtractionFeed:
     """Guide page batches to current raw listings, for days the initial raw listings lack.
 
-    A later copy of a page replaces the earlier one's rows: the pages of every
-    touched day are extracted again from all copies stored so far.
+    A later copy of a page replaces the earlier one's rows: the listings of every
+    touched day are put together again from all copies stored so far.  Each
+    copy is parsed once, when it arrives, and its items are kept.
     """
 
     def __init__(self, tables: TableSet, state: str):
@@ -173,8 +175,11 @@ class ExtractionFeed:
         _store_batch(batch, f"{self.state}/pages", batch_id)
         if not days:
             return
-        pages = self.pages(days)
-        listings = extract_listings(self.tables, pages=pages)
+        arrived = read_or_empty(self.tables.spark, f"{self.state}/pages", PAGES_BY_BATCH)
+        arrived = arrived.where(F.col("snapshot_date").isin(days) & (F.col(BATCH_COLUMN) == batch_id))
+        _store_batch(guide_items(pending_candidates(self.tables, pages=arrived)), f"{self.state}/items", batch_id)
+        items = _stored(self.tables.spark, f"{self.state}/items", schemas.GUIDE_ITEMS, days)
+        listings = extract_listings(self.tables, pages=self.pages(days), items=items)
         done = set(days_of(self.tables.raw_listings.where(F.col("snapshot_date").isin(days)), "snapshot_date"))
         overwrite_days(listings, f"{self.state}/raw", "snapshot_date", [d for d in days if d not in done],
                        [F.col("seq")])
@@ -184,6 +189,8 @@ class ExtractionFeed:
         _run(stream, self.on_batch, f"{self.state}/checkpoint")
 
 
+PAGES_BY_BATCH = schemas.StructType(schemas.GUIDE_PAGES.fields + [schemas.StructField(BATCH_COLUMN, schemas.LongType())])
+
 DAYS = schemas.StructType([schemas.StructField("snapshot_date", schemas.DateType()),
                            schemas.StructField(BATCH_COLUMN, schemas.LongType())])
 

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from airtime.operators.html import guide_items
 from airtime.plans import normalize, pages
 from airtime.sources.tables import TableSet
 from airtime.streaming.feeds import ExtractionFeed, SnapshotFeed
@@ -79,3 +80,17 @@ def test_a_load_of_many_files_is_one_batch(spark, sf_dir, scratch_dir):
     # However many files a load has, its days are computed once.
     assert spark.read.parquet(f"{state}/days").select("batch_id").distinct().count() == 1
     assert feed.raw().count() == raw.count()
+
+
+def test_extraction_feed_parses_each_copy_once(spark, sf_dir, scratch_dir):
+    tables = TableSet(spark, sf_dir)
+    guide = tables.read("guide_pages")
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    feed = ExtractionFeed(tables, state)
+    for name, part in (("a", F.col("page_id") % 2 == 0), ("b", F.col("page_id") % 2 == 1)):
+        guide.where(part).write.parquet(f"{source}/{name}")
+        feed.run(source)
+    kept = spark.read.parquet(f"{state}/items")
+    assert kept.select("batch_id").distinct().count() == 2
+    assert kept.count() == guide_items(pages.pending_candidates(tables)).count()
+    assert _rows(feed.listings()) == _rows(pages.extract_listings(tables))
