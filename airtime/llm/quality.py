@@ -4,24 +4,29 @@ A good and a bad text form a preference pair.  The model gives each text a
 worth, linear in features of its writing, and is fitted so that the logistic
 of the difference in worth predicts the preferred one.  A quantile of the
 training worths then says where acceptable text begins.
+
+Every labelled text takes part, in pairs with every text of the other label.
+Those pairs are never formed: texts of almost equal worth count together, so a
+step of the fit needs one pass over the texts and a table of sums per worth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.documents import id_and_text, map_chunks, read_table, text_chunks
+from airtime.llm.documents import id_and_text, map_chunks, read_table, stored, text_chunks
 
-# Bounds of the fit, which runs on the driver; scoring covers every document.
-TRAINING_DOCUMENTS = 20_000
-TRAINING_PAIRS = 100_000
+# Texts whose worths differ by less count together in a step of the fit, at their mean.
+WORTH_STEP = 1 / 32
 # Scores from here on count as acceptable.
 ACCEPTED_SCORE = 0.3
 
@@ -59,38 +64,95 @@ class QualityModel:
     weights: np.ndarray
     cutoff: float
 
+    def standard(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -8, 8)
+
     def scores(self, features: np.ndarray) -> np.ndarray:
-        worth = np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights - self.cutoff
+        worth = self.standard(features) @ self.weights - self.cutoff
         return 1 / (1 + (1 / ACCEPTED_SCORE - 1) * np.exp(-np.clip(worth, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit worths to pairs of one good and one bad text.
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array(batch.column("features").to_pylist(), float).reshape(batch.num_rows, -1)
+
+
+def worth_sums(measured: DataFrame, model: QualityModel) -> dict[bool, np.ndarray]:
+    """Per label, a row for each step of worth: how many texts, the sum of their standard features, and of the products."""
+    width = len(model.mean)
+    left, right = np.triu_indices(width)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            standard = model.standard(_features(batch))
+            step = np.floor(standard @ model.weights / WORTH_STEP).astype(np.int64)
+            good = batch.column("good").to_numpy()
+            order = np.lexsort((step, good))
+            step, good, standard = step[order], good[order], standard[order]
+            first = np.flatnonzero(np.r_[True, (np.diff(step) != 0) | (np.diff(good) != 0)])
+            terms = np.hstack([np.ones((len(step), 1)), standard, standard[:, left] * standard[:, right]])
+            sums = np.add.reduceat(terms, first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(good[first]), pa.array(step[first]), pa.array(list(sums), pa.list_(pa.float64()))],
+                ["good", "step", "sums"])
+
+    parts = measured.select("features", "good").mapInArrow(add_up, "good long, step long, sums array<double>")
+    sums = parts.groupBy("good", "step").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+    rows = sums.select("good", "step", vector_to_array("sums").alias("sums")).orderBy("good", "step").collect()
+    return {label: np.array([r.sums for r in rows if r.good == label]).reshape(-1, 1 + width + len(left))
+            for label in (False, True)}
+
+
+def newton_step(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The next change of the weights (with a small ridge), from the ``worth_sums`` of both labels."""
+    width = len(weights)
+    n, m = good[:, 0], bad[:, 0]
+    x, y = good[:, 1:1 + width], bad[:, 1:1 + width]
+    pairs = n.sum() * m.sum()
+    lead = (x @ weights / n)[:, None] - (y @ weights / m)[None, :]
+    wrong = 1 / (1 + np.exp(np.clip(lead, -30, 30)))
+    unsure = wrong * (1 - wrong)
+    gradient = ((wrong @ m) @ x - (n @ wrong) @ y) / pairs - 1e-3 * weights
+    products = np.zeros((width, width))
+    products[np.triu_indices(width)] = (unsure @ m) @ good[:, 1 + width:] + (n @ unsure) @ bad[:, 1 + width:]
+    products = products + products.T - np.diag(np.diag(products))
+    mixed = x.T @ unsure @ y
+    return np.linalg.solve((products - mixed - mixed.T) / pairs + 1e-3 * np.eye(width), gradient)
+
+
+def fit_preferences(measured: DataFrame) -> QualityModel:
+    """Fit worths to all pairs of a good and a bad text; ``measured`` has ``features`` and ``good`` (0 or 1).
 
     The cut-off is the quantile of the training worths that leaves as many
     texts below it as are labelled bad.  With one label only, or none, every
     text gets the same score, above the threshold unless all are bad.
     """
-    width = features.shape[1]
-    if not good.any() or good.all():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if len(good) and not good.any() else -1.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    standard = np.clip((features - mean) / scale, -8, 8)
-    rng = np.random.default_rng(seed)
-    better = rng.choice(np.flatnonzero(good), TRAINING_PAIRS)
-    worse = rng.choice(np.flatnonzero(~good), TRAINING_PAIRS)
-    difference = standard[better] - standard[worse]
-    weights = np.zeros(width)
-    for _ in range(30):  # Newton's method with a small ridge
-        p = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ (1 - p) / TRAINING_PAIRS - 1e-3 * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / TRAINING_PAIRS + 1e-3 * np.eye(width)
-        step = np.linalg.solve(curvature, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+    width = len(text_features(""))
+    values = [F.col("features")[i] for i in range(width)]
+    row = measured.agg(F.count(F.lit(1)), F.coalesce(F.sum("good"), F.lit(0)), *[F.avg(v) for v in values],
+                       *[F.stddev_pop(v) for v in values]).first()
+    texts, n_good = row[0], row[1]
+    if n_good in (0, texts):
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if texts and not n_good else -1.0)
+    model = QualityModel(np.array(row[2:2 + width]), np.array(row[2 + width:]) + 1e-6, np.zeros(width), 0.0)
+    for _ in range(30):  # Newton's method
+        sums = worth_sums(measured, model)
+        step = newton_step(sums[True], sums[False], model.weights)
+        model = replace(model, weights=model.weights + step)
+        if np.abs(step).max() < 1e-3:
             break
-    cutoff = np.quantile(standard @ weights, 1 - good.mean(), method="midpoint")
-    return QualityModel(mean, scale, weights, float(cutoff))
+
+    def worths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(model.standard(_features(batch)) @ model.weights)], ["worth"])
+
+    worth = measured.select("features").mapInArrow(worths, "worth double")
+    # The worth at the rank of the last bad text, were they in order; right to one text in 100,000.
+    below = worth.agg(F.percentile_approx("worth", (texts - n_good - 0.5) / texts, 100_000)).first()[0]
+    above = worth.where(F.col("worth") > below).agg(F.min("worth")).first()[0]
+    return replace(model, cutoff=below if above is None else (below + above) / 2)
 
 
 def held_out() -> F.Column:
@@ -99,25 +161,20 @@ def held_out() -> F.Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on up to ``TRAINING_DOCUMENTS`` labelled documents, drawn by a hash of their id."""
-    sample = (labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["quality"].alias("good"))
+    """Fit on every labelled document that is not held out."""
+    marked = (labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["quality"].alias("good"))
               .where(F.col("good").isin(0, 1) & ~held_out() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("good").alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    chosen = id_and_text(docs).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "good")
+              .groupBy("doc_id").agg(F.max("good").cast("long").alias("good")))
 
     def measure(chunk: pa.RecordBatch) -> pa.RecordBatch:
         found = [text_features(text) for text in chunk.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [chunk.column("doc_id"), pa.array(found, pa.list_(pa.float64())), chunk.column("good").cast(pa.int64())],
-            ["doc_id", "features", "good"])
-
-    # A second limit keeps the bound where ids repeat in the documents.
-    rows = (map_chunks(chosen, measure, "doc_id long, features array<double>, good long")
-            .limit(2 * TRAINING_DOCUMENTS).toPandas())
-    rows = rows.assign(features=rows["features"].map(tuple)).sort_values(["doc_id", "features"])
-    features = np.array(rows["features"].tolist(), float).reshape(len(rows), len(text_features("")))
-    return fit_preferences(features, rows["good"].to_numpy() == 1)
+            [chunk.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"])
+
+    # Texts are measured before the join, so that none of them is shuffled.
+    texts = id_and_text(docs).where(~held_out())
+    measured = map_chunks(texts, measure, "doc_id long, features array<double>").join(marked, "doc_id")
+    return fit_preferences(stored(measured.select("features", "good"), "quality"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

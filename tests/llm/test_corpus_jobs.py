@@ -271,6 +271,25 @@ def test_quality(spark, docs, nothing, sf01_dir):
     assert quality.keep_accepted(docs, model).columns == docs.columns
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # Made up for the test: more texts than fit a small sample, a third of them shouting.
+    ids = spark.range(24_000).withColumnRenamed("id", "doc_id")
+    text = F.concat(F.when(F.col("doc_id") % 3 == 0, "BUY NOW! ").otherwise("a quiet line "), F.repeat(F.lit("word "), (F.col("doc_id") % 97).cast("int")))
+    docs = ids.select("doc_id", text.alias("text"))
+    labels = ids.select("doc_id", F.when(F.col("doc_id") % 30 < 2, 1).when(F.col("doc_id") % 3 == 0, 0).otherwise(1).alias("quality"))
+    model = quality.train(docs, labels)
+    used = docs.join(labels, "doc_id").where(~quality.held_out()).collect()
+    features = np.array([quality.text_features(r.text) for r in used])
+    good = np.array([r.quality == 1 for r in used])
+    assert np.allclose(model.mean, features.mean(axis=0), atol=1e-9)
+    # At the best weights the pull of all pairs and of the ridge cancel out.
+    standard = model.standard(features)
+    worth = standard @ model.weights
+    wrong = 1 / (1 + np.exp(worth[good][:, None] - worth[~good][None, :]))
+    pull = (wrong.sum(axis=1) @ standard[good] - wrong.sum(axis=0) @ standard[~good]) / wrong.size
+    assert np.abs(pull - 1e-3 * model.weights).max() < 1e-4
+
+
 def test_token_ids_match_the_rank_rule(docs, nothing):
     vocabulary = bpe.load_vocabulary("byte_bpe_multi_50k.tiktoken")
     plain = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(vocabulary), special_tokens={})
