@@ -53,12 +53,13 @@ def parsed_routed(tables: TableSet, raw: DataFrame | None = None, year: int = DE
     rows = routed_raw(tables, raw, with_target=True)
     ht, at = split_teams("teams")
     parse = listing_date_or_fail if strict_dates else listing_date
-    return rows.select(
-        "domain", "snapshot_date", "seq", F.col("date").alias("date_text"),
-        parse("date", year).alias("date"), "time",
-        F.coalesce(valid_time("time"), F.lit(False)).alias("time_ok"),
-        "sport", "teams", F.col("comp_target").alias("comp"), "channel",
-        ht.alias("ht_text"), at.alias("at_text"),
+    # Generated rather than selected: filters on selected texts would be moved down to the scan, and parse every text twice.
+    parsed = F.inline(F.array(F.struct(
+        parse("date", year).alias("parsed_date"), F.coalesce(valid_time("time"), F.lit(False)).alias("time_ok"),
+        ht.alias("ht_text"), at.alias("at_text"))))
+    return rows.select("*", parsed).select(
+        "domain", "snapshot_date", "seq", F.col("date").alias("date_text"), F.col("parsed_date").alias("date"), "time",
+        "time_ok", "sport", "teams", F.col("comp_target").alias("comp"), "channel", "ht_text", "at_text",
     )
 
 

@@ -25,6 +25,11 @@ def test_normalisation_joins_are_map_side(spark, sf_dir):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_normalisation_parses_each_listing_once(spark, sf_dir):
+    plan = normalize.normalize_listings(TableSet(spark, sf_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp") == 1
+
+
 def test_change_window_prunes_the_scan(spark, sf_dir):
     plan = _plan(changes.detect_changes(TableSet(spark, sf_dir).read("snapshots"), dt.date(2026, 2, 28)))
     assert "PushedFilters" in plan and "GreaterThanOrEqual(snapshot_date" in plan
